@@ -63,6 +63,7 @@ def decode_phases(
         "fetched_at",
         "name",
         F.col("status.status").alias("status"),
+        "time_estimate",
         whole_hour_seconds_from_ms(F.col("time_estimate"), truncate_hours).alias("time_estimate_s"),
         start_day(F.col("start_date")).alias("start_date"),
         exclusive_end(F.col("due_date")).alias("due_date"),
@@ -74,7 +75,10 @@ def current_phases(
     raw: DataFrame, names: CustomFieldNames = CustomFieldNames(), truncate_hours: bool = True
 ) -> DataFrame:
     """Current version of every phase, decoded, before the project join."""
-    cols = ["name", "status", "time_estimate_s", "start_date", "due_date", "project_id"]
+    cols = [
+        "name", "status", "time_estimate", "time_estimate_s", "start_date", "due_date",
+        "project_id",
+    ]
     return latest_versions(decode_phases(raw, names, truncate_hours), "id", cols)
 
 
@@ -160,7 +164,7 @@ def _utc_day_sql(text: str, plus: int = 0) -> str:
 def _current_sql(table: str, extra: str = "") -> str:
     return (
         f"SELECT * {extra} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
-        f"TRY_CAST(trim(date_updated) AS BIGINT) DESC) AS rn FROM {table}) WHERE rn = 1"
+        f"TRY_CAST(trim(date_updated) AS BIGINT) DESC, fetched_at) AS rn FROM {table}) WHERE rn = 1"
     )
 
 
@@ -175,7 +179,8 @@ FROM (SELECT *, list_filter(custom_fields, lambda c: c.name = 'Type')[1] AS t,
 
 # Typed current phases before the project join.
 CURRENT_PHASES_SQL = f"""
-SELECT id, name, status.status AS status, (time_estimate // 3600000) * 3600 AS time_estimate_s,
+SELECT id, name, status.status AS status, time_estimate,
+       (time_estimate // 3600000) * 3600 AS time_estimate_s,
        {_utc_day_sql('start_date')} AS start_date, {_utc_day_sql('due_date', 1)} AS due_date,
        CASE WHEN json_valid(l.value) AND json_type(l.value) = 'ARRAY'
                  AND json_array_length(l.value) > 0
