@@ -231,3 +231,56 @@ DUPLICATE_RECORDS_SQL = " UNION ALL ".join(
        (SELECT count(DISTINCT id) FROM {tbl}) AS tasks"""
     for lst, tbl in (("projects", "project_tasks"), ("phases", "phase_tasks"), ("contracts", "contract_tasks"))
 )
+
+_FIRST_OF_VERSION = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id,
+    TRY_CAST(trim(date_updated) AS BIGINT) ORDER BY fetched_at) AS rn FROM {t}) WHERE rn = 1)"""
+CONTRACT_CAPACITY_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT id, {_DU} AS date_updated,
+         CASE WHEN regexp_full_match(trim(w.value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+              THEN CAST(trunc(TRY_CAST(trim(w.value) AS DOUBLE)) AS BIGINT) * 3600 END AS weekly_capacity_s,
+         CASE WHEN regexp_full_match(trim(due_date), '-?[0-9]+') THEN DATE '1970-01-01' +
+              CAST(floor(TRY_CAST(trim(due_date) AS BIGINT) / 86400000) AS INTEGER) + 1 END AS due_date
+  FROM (SELECT *, list_filter(custom_fields, lambda c: c.name = 'Weekly work capacity')[1] AS w
+        FROM {_FIRST_OF_VERSION.format(t='contract_tasks')})),
+h AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY date_updated) AS version,
+             lag(weekly_capacity_s) OVER (PARTITION BY id ORDER BY date_updated) AS prev_capacity_s,
+             lag(due_date) OVER (PARTITION BY id ORDER BY date_updated) AS prev_due_date FROM v)
+SELECT id, date_updated, CAST(version AS INTEGER) AS version, weekly_capacity_s, prev_capacity_s,
+       due_date, prev_due_date,
+       CASE WHEN version = 1 THEN false
+            ELSE weekly_capacity_s IS DISTINCT FROM prev_capacity_s OR due_date IS DISTINCT FROM prev_due_date
+       END AS changed
+FROM h"""
+PROJECT_FIELD_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT id, {_DU} AS date_updated,
+         CASE WHEN regexp_full_match(trim(f.value), '-?[0-9]+') AND TRY_CAST(trim(f.value) AS BIGINT) >= 0
+                   AND TRY_CAST(trim(f.value) AS BIGINT) < len(f.type_config.options)
+              THEN f.type_config.options[TRY_CAST(trim(f.value) AS BIGINT) + 1].name END AS field
+  FROM (SELECT *, list_filter(custom_fields, lambda c: c.name = 'Field')[1] AS f
+        FROM {_FIRST_OF_VERSION.format(t='project_tasks')})),
+h AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY date_updated) AS version,
+             lag(field) OVER (PARTITION BY id ORDER BY date_updated) AS prev_field FROM v)
+SELECT id, date_updated, prev_field AS from_field, field AS to_field
+FROM h WHERE version > 1 AND field IS DISTINCT FROM prev_field"""
+
+
+def _as_of_sql(moment: str) -> str:
+    from loadgrid.plans.series import WORK_LOAD_SQL
+
+    sql = WORK_LOAD_SQL
+    for t in ("project_tasks", "phase_tasks", "contract_tasks"):
+        sql = sql.replace(
+            f"FROM {t}", f"FROM (SELECT * FROM {t} WHERE fetched_at < TIMESTAMPTZ '{moment}')"
+        )
+    return sql
+
+
+WORK_LOAD_AS_OF_SQL = _as_of_sql("2025-01-01 00:00:00+00")
+PLAN_DRIFT_SQL = f"""
+SELECT coalesce(a.field, b.field) AS field, coalesce(a.week, b.week) AS week,
+       coalesce(a.load_s, 0) AS before_s, coalesce(b.load_s, 0) AS after_s,
+       coalesce(b.load_s, 0) - coalesce(a.load_s, 0) AS change_s
+FROM ({_as_of_sql("2024-07-01 00:00:00+00")}) a
+FULL JOIN ({_as_of_sql("2025-01-01 00:00:00+00")}) b ON a.field = b.field AND a.week = b.week"""

@@ -15,6 +15,7 @@ from loadgrid.functions.dates import iso_week_label, month_year_label
 from loadgrid.functions.units import priority_rank, short_label, workload_label
 from loadgrid.operators.ordering import with_position
 from loadgrid.plans.series import dated, overlapping_period
+from loadgrid.plans.series import WEEKLY_SERIES_SQL
 from loadgrid.plans.tables import TYPED_TABLES_SQL
 
 TIMELINE_COLUMNS = [
@@ -149,3 +150,6 @@ PRIORITY_RANKS_SQL = f"""WITH {TYPED_TABLES_SQL}
 SELECT priority, CASE priority WHEN 'urgent' THEN 0 WHEN 'high' THEN 1 WHEN 'normal' THEN 2
                                WHEN 'low' THEN 3 END AS rank, count(*) AS projects
 FROM projects GROUP BY priority"""
+ISO_WEEK_LABELS_SQL = f"""WITH {WEEKLY_SERIES_SQL}
+SELECT DISTINCT week, lpad(CAST(weekofyear(week) AS VARCHAR), 2, '0') AS week_no,
+       strftime(week, '%b %Y') AS month_label FROM load_vs_capacity"""
