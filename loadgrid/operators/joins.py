@@ -1,14 +1,20 @@
 """Many-to-one joins that survive a hot key.
 
 A phase links to its project; one programme project can own a large share of
-all phases. A plain shuffle join sends every row of that key to one task.
-:func:`join_dimension` splits such keys off: it counts fact rows per key
-(pre-aggregated on the map side), treats keys above ``hot_key_rows`` as hot,
-and joins hot rows against a broadcast copy of just their dimension rows.
-There are at most ``total_rows / hot_key_rows`` hot keys and the dimension is
-unique per key, so the broadcast side has a proven bound. All other keys go
-through the ordinary join, which Catalyst and adaptive execution plan (and
-broadcast on their own when the dimension is small).
+all phases, and a shuffle join sends every row of a key to one task.
+:func:`join_dimension` handles such keys in a single pass:
+
+1. fact rows are counted per key (pre-aggregated on the map side); keys above
+   ``hot_key_rows`` are hot. There are at most ``total_rows / hot_key_rows`` of
+   them and the dimension is unique per key, so the hot keys with their
+   dimension columns form a table of proven bound, which is broadcast;
+2. a broadcast join tags hot rows with their dimension columns;
+3. hot rows get a join key that matches nothing and is unique per row
+   (``spread_by``), so the shuffle join that serves the other keys spreads them
+   evenly instead of piling them into one task.
+
+When the dimension is small, adaptive execution turns the remaining join into
+a broadcast join as well; the split costs one extra count per key.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from pyspark.sql import functions as F
 # Fact rows per key above which a key is joined map-side instead of shuffled.
 HOT_KEY_ROWS = 1_000_000
 
+_SPREAD_PREFIX = "\u0000hot\u0000"
+
 
 def join_dimension(
     facts: DataFrame,
@@ -27,36 +35,50 @@ def join_dimension(
     dim_key: str,
     how: str = "inner",
     hot_key_rows: int | None = HOT_KEY_ROWS,
+    spread_by: str = "id",
 ) -> DataFrame:
     """Join ``facts`` to ``dims`` (unique on ``dim_key``) on ``fact_key = dim_key``.
 
-    ``how`` is 'inner' or 'left'. The result has the facts' columns followed by
-    the dimension's columns except ``dim_key``. ``hot_key_rows=None`` disables
-    the hot-key split.
+    ``how`` is 'inner' or 'left'; keys are strings. The result has the facts'
+    columns followed by the dimension's columns except ``dim_key``.
+    ``spread_by`` names a fact column unique per row, used to spread hot rows.
+    ``hot_key_rows=None`` gives a plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     dim_cols = [c for c in dims.columns if c != dim_key]
-    d = dims.withColumnRenamed(dim_key, "_dim_key")
-
-    def plain(f: DataFrame, dd: DataFrame) -> DataFrame:
-        j = f.join(dd, f[fact_key] == dd["_dim_key"], how)
-        return j.select(*[f[c] for c in facts.columns], *[dd[c] for c in dim_cols])
+    fact_cols = facts.columns
 
     if hot_key_rows is None:
-        return plain(facts, d)
+        d = dims.withColumnRenamed(dim_key, "_dk")
+        j = facts.join(d, facts[fact_key] == d["_dk"], how)
+        return j.select(*[facts[c] for c in fact_cols], *[d[c] for c in dim_cols])
 
-    hot = (
+    hot_keys = (
         facts.where(F.col(fact_key).isNotNull())
-        .groupBy(fact_key)
+        .groupBy(F.col(fact_key).alias("_hk"))
         .count()
         .where(F.col("count") > hot_key_rows)
-        .select(F.col(fact_key).alias("_hot_key"), F.lit(True).alias("_hot"))
+        .select("_hk")
+    )
+    hot = hot_keys.join(
+        dims.select(F.col(dim_key).alias("_hd"), *[F.col(c).alias(f"_h_{c}") for c in dim_cols]),
+        F.col("_hk") == F.col("_hd"),
+        "left",
+    )
+    tagged = facts.join(F.broadcast(hot), facts[fact_key] == hot["_hk"], "left")
+    join_key = F.when(
+        F.col("_hk").isNotNull(), F.concat(F.lit(_SPREAD_PREFIX), F.col(spread_by).cast("string"))
+    ).otherwise(F.col(fact_key))
+    tagged = tagged.withColumn("_jk", join_key)
+    cold = dims.select(F.col(dim_key).alias("_cd"), *[F.col(c).alias(f"_c_{c}") for c in dim_cols])
+    j = tagged.join(cold, tagged["_jk"] == cold["_cd"], "left")
+    if how == "inner":
+        j = j.where(F.col("_hd").isNotNull() | F.col("_cd").isNotNull())
+    return j.select(
+        *[F.col(c) for c in fact_cols],
+        *[
+            F.when(F.col("_hk").isNotNull(), F.col(f"_h_{c}")).otherwise(F.col(f"_c_{c}")).alias(c)
+            for c in dim_cols
+        ],
     )
-    tagged = facts.join(F.broadcast(hot), facts[fact_key] == hot["_hot_key"], "left").drop("_hot_key")
-    cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_rows = tagged.where(F.col("_hot")).drop("_hot")
-    hot_dims = d.join(F.broadcast(hot), d["_dim_key"] == hot["_hot_key"], "left_semi")
-    hot_joined = hot_rows.join(F.broadcast(hot_dims), hot_rows[fact_key] == hot_dims["_dim_key"], how)
-    hot_joined = hot_joined.select(*[hot_rows[c] for c in facts.columns], *[hot_dims[c] for c in dim_cols])
-    return plain(cold, d).unionByName(hot_joined)

@@ -48,6 +48,16 @@ class PlanningRun:
         """Phases with a known project plus its priority, rank, field and name."""
         return tables.linked_phases(self.current_phases, self.projects, self.hot_key_rows)
 
+    @cached_property
+    def load_phases(self) -> DataFrame:
+        """Linked phases with only what the weekly load needs (narrower shuffles)."""
+        current = tables.current_phases(
+            self.lists.phases, self.config.names, self.config.truncate_hours,
+            tables.PHASE_LOAD_COLUMNS,
+        )
+        dims = tables.projects_table(self.lists.projects, self.config.names, ["field", "priority"])
+        return tables.linked_phases(current, dims, self.hot_key_rows, with_name=False)
+
     @cached_property
     def phases(self) -> DataFrame:
         return tables.phases_table(self.linked_phases)
@@ -64,7 +74,7 @@ class PlanningRun:
 
     @cached_property
     def phase_week_shares(self) -> DataFrame:
-        return series.phase_week_shares(self.linked_phases)
+        return series.phase_week_shares(self.load_phases)
 
     @cached_property
     def work_load(self) -> DataFrame:

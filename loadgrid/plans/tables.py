@@ -47,9 +47,14 @@ def decode_projects(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()
     )
 
 
-def projects_table(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()) -> DataFrame:
-    """The typed projects table: one row per project id, from its current version."""
-    return latest_versions(decode_projects(raw, names), "id", PROJECT_COLUMNS[1:])
+def projects_table(
+    raw: DataFrame, names: CustomFieldNames = CustomFieldNames(), columns: list[str] | None = None
+) -> DataFrame:
+    """The typed projects table: one row per project id, from its current version.
+
+    ``columns`` limits the decoded columns carried through the version choice.
+    """
+    return latest_versions(decode_projects(raw, names), "id", columns or PROJECT_COLUMNS[1:])
 
 
 def decode_phases(
@@ -71,30 +76,46 @@ def decode_phases(
     )
 
 
+PHASE_DECODED = [
+    "name", "status", "time_estimate", "time_estimate_s", "start_date", "due_date", "project_id",
+]
+# What the weekly load needs of a phase; a narrower shuffle than the full row.
+PHASE_LOAD_COLUMNS = ["time_estimate_s", "start_date", "due_date", "project_id"]
+
+
 def current_phases(
-    raw: DataFrame, names: CustomFieldNames = CustomFieldNames(), truncate_hours: bool = True
+    raw: DataFrame,
+    names: CustomFieldNames = CustomFieldNames(),
+    truncate_hours: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Current version of every phase, decoded, before the project join."""
-    cols = [
-        "name", "status", "time_estimate", "time_estimate_s", "start_date", "due_date",
-        "project_id",
-    ]
-    return latest_versions(decode_phases(raw, names, truncate_hours), "id", cols)
+    """Current version of every phase, decoded, before the project join.
+
+    ``columns`` limits the decoded columns carried through the version choice.
+    """
+    return latest_versions(
+        decode_phases(raw, names, truncate_hours), "id", columns or PHASE_DECODED
+    )
 
 
 def linked_phases(
-    phases: DataFrame, projects: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS
+    phases: DataFrame,
+    projects: DataFrame,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
+    with_name: bool = True,
 ) -> DataFrame:
     """Current phases joined to their known project, with the project's priority,
-    rank, field and name; phases with no or an unknown project are dropped."""
-    dims = projects.select(
-        "id",
-        "priority",
+    rank, field and (``with_name``) name; phases with no or an unknown project
+    are dropped."""
+    cols = [
+        F.col("id"),
+        F.col("priority"),
         priority_rank(F.col("priority")).alias("priority_order"),
-        "field",
-        F.col("name").alias("project_name"),
-    )
-    return join_dimension(phases, dims, "project_id", "id", "inner", hot_key_rows)
+        F.col("field"),
+    ]
+    if with_name:
+        cols.append(F.col("name").alias("project_name"))
+    return join_dimension(phases, projects.select(*cols), "project_id", "id", "inner", hot_key_rows)
 
 
 def phases_table(linked: DataFrame) -> DataFrame:
