@@ -32,11 +32,15 @@ def _filled(comparison: DataFrame) -> DataFrame:
 
 
 def weekly_load_by_project(shares: DataFrame) -> DataFrame:
-    """Planned seconds and contributing phases per project and week (no padding)."""
+    """Planned seconds and contributing phases per project and week (no padding).
+
+    A phase has one share row per week, so counting rows counts distinct phases
+    without a distinct aggregation.
+    """
     return shares.groupBy("project_id", "week").agg(
         F.first("field", ignorenulls=False).alias("field"),
         F.coalesce(F.sum("share_s"), F.lit(0).cast("bigint")).alias("load_s"),
-        F.count_distinct("id").alias("phases"),
+        F.count(F.lit(1)).alias("phases"),
     )
 
 
@@ -192,8 +196,9 @@ def active_contracts_per_week(contract_weeks: DataFrame) -> DataFrame:
         contract_weeks.where(F.col("field").isNotNull())
         .groupBy("field", "week")
         .agg(
-            F.count_distinct("id").alias("contracts"),
-            F.count_distinct(F.when(F.col("capacity_s").isNull(), F.col("id"))).alias("unstated"),
+            # one row per contract and week, so row counts are distinct contracts
+            F.count(F.lit(1)).alias("contracts"),
+            F.count(F.when(F.col("capacity_s").isNull(), F.lit(1))).alias("unstated"),
             F.coalesce(F.sum("capacity_s"), F.lit(0).cast("bigint")).alias("capacity_s"),
         )
     )
@@ -241,7 +246,8 @@ def weekly_totals_rollup(comparison: DataFrame) -> DataFrame:
 
 def concurrent_phases(shares: DataFrame) -> DataFrame:
     """Per project: most phases running in one week, the earliest such week, active weeks."""
-    running = shares.groupBy("project_id", "week").agg(F.count_distinct("id").alias("running"))
+    # one share row per phase and week: a row count is the distinct phase count
+    running = shares.groupBy("project_id", "week").agg(F.count(F.lit(1)).alias("running"))
     best = F.max_by(F.struct("running", "week"), F.struct(F.col("running"), F.negative(F.unix_date("week"))))
     return running.groupBy("project_id").agg(
         best.alias("b"), F.count(F.lit(1)).alias("active_weeks")
