@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgrid.config import DEFAULT
+from loadgrid.session import work_dir
 from loadgrid.plans import history, profiling, rejections, reports, roadmap, series
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.tables import order_phases
@@ -353,3 +354,23 @@ def whole_hour_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current phase's project link resolved."""
     return profiling.project_links(read_task_lists(spark, tables_dir))
+
+
+# Stores and published runs ------------------------------------------------------
+
+def task_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each list month by month into a resumable keyed store; returns the store."""
+    from loadgrid.plans.refresh import run_id
+    from loadgrid.plans.upsert import upsert_lists
+
+    root = work_dir(spark, f"task-store/{run_id(tables_dir, DEFAULT)}")
+    return upsert_lists(spark, read_task_lists(spark, tables_dir), root)
+
+
+def planning_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every planning output atomically; returns the comparison in the period."""
+    from loadgrid.plans.refresh import planning_refresh as refresh
+
+    return refresh(
+        spark, read_task_lists(spark, tables_dir), work_dir(spark, "planning"), tables_dir, DEFAULT
+    )

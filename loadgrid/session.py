@@ -36,9 +36,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     below it; it must be set, since a machine-local folder would not survive the
     loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     return d.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for a job's persistent outputs: below ``spark.checkpoint.dir`` when
+    set, else below the session's warehouse folder (shared storage on a cluster)."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    base = base.rstrip("/")
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return f"{base}/loadgrid/{name}"
