@@ -82,7 +82,11 @@ class PlanningRun:
 
     @cached_property
     def contract_week_rows(self) -> DataFrame:
-        return series.contract_week_rows(self.contracts)
+        slim = tables.contracts_table(
+            self.lists.contracts, self.config.names, self.config.truncate_hours,
+            tables.CONTRACT_CAPACITY_COLUMNS,
+        )
+        return series.contract_week_rows(slim)
 
     @cached_property
     def work_capacity(self) -> DataFrame:

@@ -153,11 +153,23 @@ def decode_contracts(
     )
 
 
+# What the weekly capacity needs of a contract.
+CONTRACT_CAPACITY_COLUMNS = ["start_date", "due_date", "weekly_capacity_s", "field"]
+
+
 def contracts_table(
-    raw: DataFrame, names: CustomFieldNames = CustomFieldNames(), truncate_hours: bool = True
+    raw: DataFrame,
+    names: CustomFieldNames = CustomFieldNames(),
+    truncate_hours: bool = True,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """The typed contracts table: one row per contract id, from its current version."""
-    return latest_versions(decode_contracts(raw, names, truncate_hours), "id", CONTRACT_COLUMNS[1:])
+    """The typed contracts table: one row per contract id, from its current version.
+
+    ``columns`` limits the decoded columns carried through the version choice.
+    """
+    return latest_versions(
+        decode_contracts(raw, names, truncate_hours), "id", columns or CONTRACT_COLUMNS[1:]
+    )
 
 
 # ---------------------------------------------------------------------------
