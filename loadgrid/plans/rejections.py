@@ -43,24 +43,24 @@ def _date_bad(text: Column) -> Column:
     return text.isNotNull() & epoch_ms(text).isNull()
 
 
-def project_reasons(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()) -> DataFrame:
+def project_reason_records(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()) -> DataFrame:
+    """Per project record: its own reasons and its priority label."""
     t, f = custom_field(FIELDS, names.type), custom_field(FIELDS, names.field)
-    decoded = with_version(raw).select(
+    return with_version(raw).select(
         "id", VERSION, "fetched_at",
         _reasons(
             (t.isNull() | f.isNull(), "missing_field"),
             (_drop_down_bad(t) | _drop_down_bad(f), "bad_value"),
         ).alias("reasons"),
-    )
-    return latest_versions(decoded, "id", ["reasons"]).select(
-        F.lit("projects").alias("list"), "id", "reasons", F.lit(None).cast("bigint").alias("time_estimate_s")
+        F.col("priority.priority").alias("priority"),
     )
 
 
-def contract_reasons(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()) -> DataFrame:
+def contract_reason_records(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()) -> DataFrame:
+    """Per contract record: its reasons."""
     cap, f = custom_field(FIELDS, names.capacity), custom_field(FIELDS, names.field)
     start, due = start_day(F.col("start_date")), exclusive_end(F.col("due_date"))
-    decoded = with_version(raw).select(
+    return with_version(raw).select(
         "id", VERSION, "fetched_at",
         _reasons(
             (cap.isNull() | f.isNull(), "missing_field"),
@@ -74,25 +74,13 @@ def contract_reasons(raw: DataFrame, names: CustomFieldNames = CustomFieldNames(
             (start.isNull() | due.isNull(), "missing_dates"),
         ).alias("reasons"),
     )
-    return latest_versions(decoded, "id", ["reasons"]).select(
-        F.lit("contracts").alias("list"), "id", "reasons", F.lit(None).cast("bigint").alias("time_estimate_s")
-    )
 
 
-def phase_reasons(
-    raw_phases: DataFrame,
-    projects: DataFrame,
-    names: CustomFieldNames = CustomFieldNames(),
-    hot_key_rows: int | None = HOT_KEY_ROWS,
-) -> DataFrame:
-    """Reasons of current phases; priority and week checks apply to linked phases only."""
+def phase_reason_records(raw: DataFrame, names: CustomFieldNames = CustomFieldNames()) -> DataFrame:
+    """Per phase record: its own reasons and what the project-dependent checks need."""
     link = custom_field(FIELDS, names.project, names.project_type)
-    decoded = with_version(raw_phases).select(
+    return with_version(raw).select(
         "id", VERSION, "fetched_at",
-        whole_hour_seconds_from_ms(F.col("time_estimate")).alias("time_estimate_s"),
-        start_day(F.col("start_date")).alias("start_date"),
-        exclusive_end(F.col("due_date")).alias("due_date"),
-        first_link(link["value"]).alias("project_id"),
         _reasons(
             (link.isNull(), "missing_field"),
             (
@@ -102,12 +90,30 @@ def phase_reasons(
                 "bad_value",
             ),
         ).alias("reasons"),
+        whole_hour_seconds_from_ms(F.col("time_estimate")).alias("time_estimate_s"),
+        start_day(F.col("start_date")).alias("start_date"),
+        exclusive_end(F.col("due_date")).alias("due_date"),
+        first_link(link["value"]).alias("project_id"),
     )
-    current = latest_versions(
-        decoded, "id", ["time_estimate_s", "start_date", "due_date", "project_id", "reasons"]
-    )
+
+
+PROJECT_REASON_COLUMNS = ["reasons", "priority"]
+PHASE_REASON_COLUMNS = ["reasons", "time_estimate_s", "start_date", "due_date", "project_id"]
+CONTRACT_REASON_COLUMNS = ["reasons"]
+
+
+def reasons_of_current(
+    projects: DataFrame,
+    phases: DataFrame,
+    contracts: DataFrame,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
+) -> DataFrame:
+    """(list, id, reason, time_estimate_s) from the current reason records of each list.
+
+    Priority and week checks apply to phases whose project exists.
+    """
     dims = projects.select("id", "priority", F.lit(True).alias("known"))
-    j = join_dimension(current, dims, "project_id", "id", "left", hot_key_rows)
+    j = join_dimension(phases, dims, "project_id", "id", "left", hot_key_rows)
     linked = F.coalesce(F.col("known"), F.lit(False))
     estimated = F.col("time_estimate_s").isNotNull()
     both = F.col("start_date").isNotNull() & F.col("due_date").isNotNull()
@@ -118,27 +124,39 @@ def phase_reasons(
         (linked & estimated & both & inverted, "inverted_dates"),
         (linked & estimated & both & ~inverted & (weeks == 0), "no_week"),
     )
-    return j.select(
-        F.lit("phases").alias("list"),
-        "id",
-        F.array_union(F.col("reasons"), extra).alias("reasons"),
-        "time_estimate_s",
+    none = F.lit(None).cast("bigint")
+    per_task = (
+        projects.select(F.lit("projects").alias("list"), "id", "reasons", none.alias("time_estimate_s"))
+        .unionByName(
+            j.select(
+                F.lit("phases").alias("list"), "id",
+                F.array_union(F.col("reasons"), extra).alias("reasons"), "time_estimate_s",
+            )
+        )
+        .unionByName(
+            contracts.select(F.lit("contracts").alias("list"), "id", "reasons", none.alias("time_estimate_s"))
+        )
     )
+    return per_task.select("list", "id", F.explode("reasons").alias("reason"), "time_estimate_s")
 
 
 def rejection_rows(
     lists: TaskLists,
-    projects: DataFrame,
+    projects: DataFrame | None = None,
     names: CustomFieldNames = CustomFieldNames(),
     hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """(list, id, reason, time_estimate_s) for every reason of every current task."""
-    per_task = (
-        project_reasons(lists.projects, names)
-        .unionByName(phase_reasons(lists.phases, projects, names, hot_key_rows))
-        .unionByName(contract_reasons(lists.contracts, names))
+    """(list, id, reason, time_estimate_s) for every reason of every current task.
+
+    ``projects`` is accepted for callers holding a projects table; priorities
+    are taken from the current project records either way.
+    """
+    return reasons_of_current(
+        latest_versions(project_reason_records(lists.projects, names), "id", PROJECT_REASON_COLUMNS),
+        latest_versions(phase_reason_records(lists.phases, names), "id", PHASE_REASON_COLUMNS),
+        latest_versions(contract_reason_records(lists.contracts, names), "id", CONTRACT_REASON_COLUMNS),
+        hot_key_rows,
     )
-    return per_task.select("list", "id", F.explode("reasons").alias("reason"), "time_estimate_s")
 
 
 def rejected_tasks(rows: DataFrame) -> DataFrame:

@@ -53,9 +53,12 @@ def start_current_records(
     return writer.start()
 
 
-def read_current(spark: SparkSession, changelog: str, schema, key: str = "id") -> DataFrame:
+def read_current(
+    spark: SparkSession, changelog: str, schema, key: str | Sequence[str] = "id"
+) -> DataFrame:
     """The current table: per key, the row of the latest batch that changed it."""
+    keys = [key] if isinstance(key, str) else list(key)
     rows = read_batches(spark, changelog, schema)
-    cols = [c for c in schema.fieldNames() if c != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_c"))
-    return latest.select(key, "_c.*")
+    cols = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_c"))
+    return latest.select(*keys, "_c.*")
