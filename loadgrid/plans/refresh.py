@@ -81,3 +81,7 @@ def planning_refresh(
     load = read_published(spark, out_root, "work_load")
     capacity = read_published(spark, out_root, "work_capacity")
     return series.in_period(series.load_vs_capacity(load, capacity), config.period)
+
+
+# Reference SQL (DuckDB): the returned rows are the weekly comparison inside the period.
+PLANNING_REFRESH_SQL = series.SERIES_IN_PERIOD_SQL

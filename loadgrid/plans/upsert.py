@@ -38,11 +38,11 @@ def month_batches(df: DataFrame) -> list[dt.date]:
 class TaskStore:
     """Current records of one task list, persisted under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema, key: str = "id"):
+    def __init__(self, spark: SparkSession, root: str, schema, key: str | list[str] = "id"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
 
     def _version_path(self, batch: str) -> str:
         return f"{self.root}/versions/batch={batch}"
@@ -70,8 +70,8 @@ class TaskStore:
         both = stored.unionByName(new)
         # greater version wins; on a tie the stored record stays; then earliest fetch
         order = F.struct(F.col(VERSION), F.col("_origin"), F.negative(F.unix_micros("fetched_at")))
-        cols = [c for c in self.schema.fieldNames() if c != self.key] + [VERSION]
-        merged = latest_versions(both, self.key, cols, order)
+        cols = [c for c in self.schema.fieldNames() if c not in self.keys] + [VERSION]
+        merged = latest_versions(both, self.keys, cols, order)
         merged.write.mode("overwrite").parquet(self._version_path(batch))
         log = self.spark.createDataFrame(
             [(batch, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
@@ -94,14 +94,48 @@ class TaskStore:
         return last
 
 
-def upsert_lists(spark: SparkSession, lists: TaskLists, root: str) -> DataFrame:
-    """Run the stores of all three lists; returns (list, id, date_updated) after the last batch."""
+def all_lists(lists: TaskLists) -> DataFrame:
+    """The three lists as one table with a ``list`` column (missing columns null)."""
+    from pyspark.sql import types as T
+
+    from loadgrid import schemas
+
+    wide = schemas.PHASE_TASK
     out = None
-    for name, (_, schema) in LISTS.items():
-        store = TaskStore(spark, f"{root.rstrip('/')}/{name}", schema)
-        last = store.run(lists.get(name))
-        part = store.read(last).select(
-            F.lit(name).alias("list"), "id", F.col(VERSION).alias("date_updated")
-        )
+    for name in LISTS:
+        df = lists.get(name)
+        cols = [
+            F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in wide.fields
+        ]
+        part = df.select(F.lit(name).alias("list"), *cols)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def store_schema():
+    from pyspark.sql import types as T
+
+    from loadgrid import schemas
+
+    return T.StructType([T.StructField("list", T.StringType())] + list(schemas.PHASE_TASK.fields))
+
+
+def upsert_lists(spark: SparkSession, lists: TaskLists, root: str) -> DataFrame:
+    """Run one store keyed by (list, id) over all three lists, month by month.
+
+    Returns (list, id, date_updated) after the last batch.
+    """
+    store = TaskStore(spark, root, store_schema(), ["list", "id"])
+    last = store.run(all_lists(lists))
+    return store.read(last).select("list", "id", F.col(VERSION).alias("date_updated"))
+
+
+def _store_sql() -> str:
+    from loadgrid.plans.history import CURRENT_TASK_VERSIONS_SQL
+
+    return f"SELECT list, id, date_updated FROM ({CURRENT_TASK_VERSIONS_SQL})"
+
+
+# Reference SQL (DuckDB): the store after the last batch holds each task's current version.
+TASK_UPSERT_SQL = _store_sql()

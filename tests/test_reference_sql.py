@@ -3,7 +3,7 @@
 import pytest
 
 from loadgrid import jobs
-from loadgrid.plans import history, profiling, rejections, reports, roadmap, series, tables
+from loadgrid.plans import history, profiling, refresh, rejections, reports, roadmap, series, tables, upsert
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (jobs.utc_day_bounds, profiling.UTC_DAY_BOUNDS_SQL),
     (jobs.whole_hour_durations, profiling.WHOLE_HOUR_DURATIONS_SQL),
     (jobs.project_links, profiling.PROJECT_LINKS_SQL),
+    (jobs.task_upsert, upsert.TASK_UPSERT_SQL),
+    (jobs.planning_refresh, refresh.PLANNING_REFRESH_SQL),
 ]
 
 
