@@ -191,8 +191,7 @@ def peak_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_projects_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten projects with the most planned hours per line of work in the period."""
     r = _run(spark, tables_dir)
-    by_project = reports.weekly_load_by_project(r.phase_week_shares)
-    return reports.top_projects_by_load(by_project, r.projects, DEFAULT.period)
+    return reports.top_projects_by_load(r.phase_week_shares, r.projects, DEFAULT.period)
 
 
 def spread_remainder_loss(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,11 +37,12 @@ def weekly_load_by_project(shares: DataFrame) -> DataFrame:
     A phase has one share row per week, so counting rows counts distinct phases
     without a distinct aggregation.
     """
-    return shares.groupBy("project_id", "week").agg(
-        F.first("field", ignorenulls=False).alias("field"),
+    # field depends on the project alone, so grouping by it adds no groups and
+    # keeps the aggregate hash-based
+    return shares.groupBy("project_id", "week", "field").agg(
         F.coalesce(F.sum("share_s"), F.lit(0).cast("bigint")).alias("load_s"),
         F.count(F.lit(1)).alias("phases"),
-    )
+    ).select("project_id", "week", "field", "load_s", "phases")
 
 
 def weekly_load_by_priority(shares_with_priority: DataFrame) -> DataFrame:
@@ -103,13 +104,18 @@ def peak_weeks(comparison: DataFrame) -> DataFrame:
 
 
 def top_projects_by_load(
-    by_project: DataFrame, projects: DataFrame, period: Period = Period(), top: int = 10
+    shares: DataFrame, projects: DataFrame, period: Period = Period(), top: int = 10
 ) -> DataFrame:
-    """The ``top`` projects by planned hours per field within the period."""
+    """The ``top`` projects by planned hours per field within the period.
+
+    Sums the share rows of the period per (field, project) directly -- the same
+    total as summing the per-project weekly load -- and ranks with a window
+    that Spark limits to ``top`` rows per field before its shuffle.
+    """
     totals = (
-        in_period(by_project.where(F.col("field").isNotNull()), period)
+        in_period(shares.where(F.col("field").isNotNull()), period)
         .groupBy("field", "project_id")
-        .agg(F.sum("load_s").alias("load_s"))
+        .agg(F.coalesce(F.sum("share_s"), F.lit(0).cast("bigint")).alias("load_s"))
     )
     w = Window.partitionBy("field").orderBy(F.col("load_s").desc(), F.col("project_id").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)

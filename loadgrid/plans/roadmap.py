@@ -79,9 +79,10 @@ def monthly_roadmap(timeline: DataFrame, period: Period = Period()) -> DataFrame
     )
     months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
     rows = timeline.select("project_id", "project_label", F.explode(months).alias("month"))
-    return rows.groupBy("project_id", "month").agg(
-        F.first("project_label").alias("project_label"), F.count(F.lit(1)).alias("phases")
-    )
+    # the label depends on the project alone; grouping by it keeps a hash aggregate
+    return rows.groupBy("project_id", "month", "project_label").agg(
+        F.count(F.lit(1)).alias("phases")
+    ).select("project_id", "month", "project_label", "phases")
 
 
 def workload_labels(timeline: DataFrame) -> DataFrame:
