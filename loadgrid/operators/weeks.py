@@ -101,3 +101,17 @@ def weekly_sum(
         .groupBy(*keys)
         .agg(F.coalesce(F.sum(out), F.lit(0).cast("bigint")).alias(out))
     )
+
+
+def month_calendar(spark: SparkSession, start, end, month: str = "month") -> DataFrame:
+    """Month starts from the month of ``start`` through ``end``, both ends included
+    (13 marks from 2024-01-01 to 2025-01-01)."""
+    first = F.trunc(date_lit(start), "month")
+    return spark.range(1).select(
+        F.explode(F.sequence(first, date_lit(end), F.expr("INTERVAL 1 MONTH"))).alias(month)
+    )
+
+
+def order_series(df: DataFrame) -> DataFrame:
+    """A weekly series in (field, week) order, for output."""
+    return df.orderBy("field", "week")

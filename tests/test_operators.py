@@ -96,3 +96,10 @@ def test_positions_are_a_total_order(spark):
     want = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[2], r[0]))
     assert [p for p, _ in got] == list(range(1, 501))
     assert [i for _, i in got] == [r[0] for r in want]
+
+
+def test_month_calendar_includes_both_ends(spark):
+    from loadgrid.operators.weeks import month_calendar
+
+    months = [r.month for r in month_calendar(spark, dt.date(2024, 1, 1), dt.date(2025, 1, 1)).collect()]
+    assert len(months) == 13 and months[0] == dt.date(2024, 1, 1) and months[-1] == dt.date(2025, 1, 1)
