@@ -115,3 +115,62 @@ def month_calendar(spark: SparkSession, start, end, month: str = "month") -> Dat
 def order_series(df: DataFrame) -> DataFrame:
     """A weekly series in (field, week) order, for output."""
     return df.orderBy("field", "week")
+
+
+def spread_sum(
+    df: DataFrame,
+    total: str,
+    out: str,
+    keys: Sequence[str] = ("field",),
+    start: str = "start_date",
+    end: str = "due_date",
+    calendar_rows: DataFrame | None = None,
+    divide: bool = True,
+) -> DataFrame:
+    """Per key and Monday, the sum of each range's ``total`` divided evenly
+    (``total div n``) over its n Mondays -- or, with ``divide=False``, repeated
+    on each of them -- without one row per range and week.
+
+    Each range emits two events: (first Monday, +share, +1) and (one week after
+    its last Monday, -share, -1). Events are summed per (key, week) with map-side
+    combining, so the shuffle carries at most keys x weeks rows per partition; a
+    running sum over each key's dense week grid (bounded by the calendar span,
+    not the data) then restores the weekly totals exactly, in integers. A week
+    is present while some range covers it (also when its shares are null, which
+    count as 0), and ``calendar_rows`` are padded in with 0. Null keys are dropped.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    s, e = F.col(start), F.col(end)
+    n = monday_count(s, e)
+    m0 = first_monday(s)
+    per_week = int_div(F.col(total), n.cast("bigint")) if divide else F.col(total).cast("bigint")
+    share = F.coalesce(per_week, F.lit(0).cast("bigint"))
+    not_null = F.lit(True)
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    events = df.where(not_null & (n > 0)).select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(m0.alias("week"), share.alias("v"), F.lit(1).alias("c")),
+                F.struct(F.date_add(m0, n * 7).alias("week"), (-share).alias("v"), F.lit(-1).alias("c")),
+            )
+        ).alias("ev"),
+    ).select(*keys, "ev.week", "ev.v", "ev.c")
+    deltas = events.groupBy(*keys, "week").agg(F.sum("v").alias("v"), F.sum("c").alias("c"))
+    bounds = deltas.groupBy(*keys).agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
+    grid = bounds.select(
+        *keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week")
+    )
+    dense = grid.join(deltas, [*keys, "week"], "left")
+    w = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    running = dense.select(
+        *keys,
+        "week",
+        F.sum(F.coalesce("v", F.lit(0))).over(w).cast("bigint").alias(out),
+        F.sum(F.coalesce("c", F.lit(0))).over(w).alias("_active"),
+    )
+    rows = running.where(F.col("_active") > 0).drop("_active")
+    return weekly_sum(rows, out, out, calendar_rows, [*keys, "week"])

@@ -78,19 +78,23 @@ class PlanningRun:
 
     @cached_property
     def work_load(self) -> DataFrame:
-        return series.work_load(self.phase_week_shares, self.calendar)
+        return series.work_load_from_phases(self.load_phases, self.calendar)
 
     @cached_property
     def contract_week_rows(self) -> DataFrame:
-        slim = tables.contracts_table(
+        return series.contract_week_rows(self.capacity_contracts)
+
+    @cached_property
+    def capacity_contracts(self) -> DataFrame:
+        """Contracts with only what the weekly capacity needs (narrower shuffles)."""
+        return tables.contracts_table(
             self.lists.contracts, self.config.names, self.config.truncate_hours,
             tables.CONTRACT_CAPACITY_COLUMNS,
         )
-        return series.contract_week_rows(slim)
 
     @cached_property
     def work_capacity(self) -> DataFrame:
-        return series.work_capacity(self.contract_week_rows, self.calendar)
+        return series.work_capacity_from_contracts(self.capacity_contracts, self.calendar)
 
     @cached_property
     def load_vs_capacity(self) -> DataFrame:

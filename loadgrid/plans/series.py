@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadgrid.config import Period
 from loadgrid.functions.units import padded_peak, to_hours
-from loadgrid.operators.weeks import repeat_rate, spread_total, weekly_sum
+from loadgrid.operators.weeks import repeat_rate, spread_sum, spread_total, weekly_sum
 from loadgrid.plans.tables import TYPED_TABLES_SQL
 
 WEEK_KEYS = ("field", "week")
@@ -36,10 +36,28 @@ def phase_week_shares(linked: DataFrame) -> DataFrame:
 
 
 def work_load(shares: DataFrame, calendar_rows: DataFrame | None) -> DataFrame:
-    """Planned seconds per field and week, zero-padded over the calendar."""
+    """Planned seconds per field and week from share rows, zero-padded over the calendar."""
     return weekly_sum(shares, "share_s", "load_s", calendar_rows, WEEK_KEYS)
 
 
+def work_load_from_phases(linked: DataFrame, calendar_rows: DataFrame | None) -> DataFrame:
+    """Planned seconds per field and week straight from dated, linked phases.
+
+    Same result as :func:`work_load` over :func:`phase_week_shares`, but each
+    phase emits two events instead of one row per week (see
+    :func:`loadgrid.operators.weeks.spread_sum`).
+    """
+    return spread_sum(dated(linked), "time_estimate_s", "load_s", ["field"], calendar_rows=calendar_rows)
+
+
+def work_capacity_from_contracts(contracts: DataFrame, calendar_rows: DataFrame | None) -> DataFrame:
+    """Contracted seconds per field and week straight from dated contracts (two events each)."""
+    return spread_sum(
+        dated(contracts), "weekly_capacity_s", "capacity_s", ["field"],
+        calendar_rows=calendar_rows, divide=False,
+    )
+
+
 def contract_week_rows(contracts: DataFrame) -> DataFrame:
     """One row per dated contract and Monday it covers, with the full weekly capacity."""
     rows = repeat_rate(

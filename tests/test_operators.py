@@ -103,3 +103,21 @@ def test_month_calendar_includes_both_ends(spark):
 
     months = [r.month for r in month_calendar(spark, dt.date(2024, 1, 1), dt.date(2025, 1, 1)).collect()]
     assert len(months) == 13 and months[0] == dt.date(2024, 1, 1) and months[-1] == dt.date(2025, 1, 1)
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["x", "y", None]), dates, dates, st.one_of(st.none(), st.integers(0, 10_000_000))),
+        min_size=1, max_size=25,
+    )
+)
+def test_event_spread_equals_expansion(spark, ranges):
+    from loadgrid.operators.weeks import spread_sum, weekly_sum
+
+    rows = [(i, f, s, e, t) for i, (f, s, e, t) in enumerate(ranges)]
+    df = spark.createDataFrame(rows, "id int, field string, start_date date, due_date date, total bigint")
+    cal = week_calendar(spark, Calendar(fields=("x",), start=dt.date(2024, 1, 1), end=dt.date(2024, 3, 1)))
+    expanded = weekly_sum(spread_total(df, "total", "share"), "share", "load", cal)
+    events = spread_sum(df, "total", "load", calendar_rows=cal)
+    assert sorted(events.collect()) == sorted(expanded.collect())
