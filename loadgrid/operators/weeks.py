@@ -134,8 +134,9 @@ def spread_sum(
     Each range emits two events: (first Monday, +share, +1) and (one week after
     its last Monday, -share, -1). Events are summed per (key, week) with map-side
     combining, so the shuffle carries at most keys x weeks rows per partition; a
-    running sum over each key's dense week grid (bounded by the calendar span,
-    not the data) then restores the weekly totals exactly, in integers. A week
+    running sum over each key's event weeks (bounded by the calendar span, not
+    the data) gives the totals of the segments between events, which are then
+    expanded to their Mondays -- exact, in integers. A week
     is present while some range covers it (also when its shares are null, which
     count as 0), and ``calendar_rows`` are padded in with 0. Null keys are dropped.
     """
@@ -160,17 +161,22 @@ def spread_sum(
         ).alias("ev"),
     ).select(*keys, "ev.week", "ev.v", "ev.c")
     deltas = events.groupBy(*keys, "week").agg(F.sum("v").alias("v"), F.sum("c").alias("c"))
-    bounds = deltas.groupBy(*keys).agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    grid = bounds.select(
-        *keys, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week")
-    )
-    dense = grid.join(deltas, [*keys, "week"], "left")
-    w = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
-    running = dense.select(
+    # running totals at the event weeks; each holds until the next event week
+    w = Window.partitionBy(*keys).orderBy("week")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    segments = deltas.select(
         *keys,
         "week",
-        F.sum(F.coalesce("v", F.lit(0))).over(w).cast("bigint").alias(out),
-        F.sum(F.coalesce("c", F.lit(0))).over(w).alias("_active"),
+        F.sum("v").over(upto).cast("bigint").alias(out),
+        F.sum("c").over(upto).alias("_active"),
+        F.lead("week").over(w).alias("_next"),
+    ).where((F.col("_active") > 0) & F.col("_next").isNotNull())
+    span = F.datediff("_next", "week") / 7
+    rows = segments.select(
+        *keys,
+        F.explode(
+            F.transform(F.sequence(F.lit(0), span.cast("int") - 1), lambda i: F.date_add("week", i * 7))
+        ).alias("week"),
+        out,
     )
-    rows = running.where(F.col("_active") > 0).drop("_active")
     return weekly_sum(rows, out, out, calendar_rows, [*keys, "week"])
