@@ -7,7 +7,6 @@ from tests.fixtures import (
     contract,
     drop_down,
     entry,
-    link,
     lists_from_rows,
     ms,
     phase,
