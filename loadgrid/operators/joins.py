@@ -13,12 +13,17 @@ all phases, and a shuffle join sends every row of a key to one task.
    (``spread_by``), so the shuffle join that serves the other keys spreads them
    evenly instead of piling them into one task.
 
-When the dimension is small, adaptive execution turns the remaining join into
-a broadcast join as well; the split costs one extra count per key.
+The split costs one extra count per key, so it is skipped when the planner's
+size estimate of the dimension is within the broadcast threshold: a broadcast
+join has no skewed shuffle, adaptive execution broadcasts on the measured size,
+and should the estimate be wrong, its skew-join handling still splits hot
+partitions.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +41,22 @@ def join_dimension(
     how: str = "inner",
     hot_key_rows: int | None = HOT_KEY_ROWS,
     spread_by: str = "id",
+    split_small_dims: bool = False,
 ) -> DataFrame:
     """Join ``facts`` to ``dims`` (unique on ``dim_key``) on ``fact_key = dim_key``.
 
     ``how`` is 'inner' or 'left'; keys are strings. The result has the facts'
     columns followed by the dimension's columns except ``dim_key``.
     ``spread_by`` names a fact column unique per row, used to spread hot rows.
-    ``hot_key_rows=None`` gives a plain join.
+    ``hot_key_rows=None`` gives a plain join, as does a dimension estimated to
+    fit the broadcast threshold unless ``split_small_dims`` is set.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     dim_cols = [c for c in dims.columns if c != dim_key]
     fact_cols = facts.columns
 
-    if hot_key_rows is None:
+    if hot_key_rows is None or (not split_small_dims and fits_broadcast(dims)):
         d = dims.withColumnRenamed(dim_key, "_dk")
         j = facts.join(d, facts[fact_key] == d["_dk"], how)
         return j.select(*[facts[c] for c in fact_cols], *[d[c] for c in dim_cols])
@@ -82,3 +89,27 @@ def join_dimension(
             for c in dim_cols
         ],
     )
+
+
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_threshold(spark) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when disabled)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    m = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
+    if not m:
+        return -1
+    value, unit = int(m.group(1)), m.group(2) or "b"
+    return value * _UNITS.get(unit, 1) if value >= 0 else -1
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the planner would broadcast ``df`` by its size estimate."""
+    limit = broadcast_threshold(df.sparkSession)
+    return limit >= 0 and estimated_bytes(df) <= limit

@@ -27,11 +27,13 @@ class PlanningRun:
         lists: TaskLists,
         config: PlanningConfig = DEFAULT,
         hot_key_rows: int | None = HOT_KEY_ROWS,
+        split_small_dims: bool = False,
     ):
         self.spark = spark
         self.lists = lists
         self.config = config
         self.hot_key_rows = hot_key_rows
+        self.split_small_dims = split_small_dims
 
     @cached_property
     def projects(self) -> DataFrame:
@@ -46,7 +48,10 @@ class PlanningRun:
     @cached_property
     def linked_phases(self) -> DataFrame:
         """Phases with a known project plus its priority, rank, field and name."""
-        return tables.linked_phases(self.current_phases, self.projects, self.hot_key_rows)
+        return tables.linked_phases(
+            self.current_phases, self.projects, self.hot_key_rows,
+            split_small_dims=self.split_small_dims,
+        )
 
     @cached_property
     def load_phases(self) -> DataFrame:
@@ -56,7 +61,9 @@ class PlanningRun:
             tables.PHASE_LOAD_COLUMNS,
         )
         dims = tables.projects_table(self.lists.projects, self.config.names, ["field", "priority"])
-        return tables.linked_phases(current, dims, self.hot_key_rows, with_name=False)
+        return tables.linked_phases(
+            current, dims, self.hot_key_rows, with_name=False, split_small_dims=self.split_small_dims
+        )
 
     @cached_property
     def phases(self) -> DataFrame:

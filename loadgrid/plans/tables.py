@@ -103,6 +103,7 @@ def linked_phases(
     projects: DataFrame,
     hot_key_rows: int | None = HOT_KEY_ROWS,
     with_name: bool = True,
+    split_small_dims: bool = False,
 ) -> DataFrame:
     """Current phases joined to their known project, with the project's priority,
     rank, field and (``with_name``) name; phases with no or an unknown project
@@ -115,7 +116,10 @@ def linked_phases(
     ]
     if with_name:
         cols.append(F.col("name").alias("project_name"))
-    return join_dimension(phases, projects.select(*cols), "project_id", "id", "inner", hot_key_rows)
+    return join_dimension(
+        phases, projects.select(*cols), "project_id", "id", "inner", hot_key_rows,
+        split_small_dims=split_small_dims,
+    )
 
 
 def phases_table(linked: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def run(spark):
-    return PlanningRun(spark, golden_lists(spark), hot_key_rows=1)
+    # every project counts as hot, so the split join path carries all phases
+    return PlanningRun(spark, golden_lists(spark), hot_key_rows=1, split_small_dims=True)
 
 
 def as_map(df, key_cols, value_col):

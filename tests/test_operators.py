@@ -81,10 +81,12 @@ def test_hot_key_split_join_equals_plain_join(spark):
     f = spark.createDataFrame(facts, "id int, key string")
     d = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(21)], "key string, label string")
     for how in ("inner", "left"):
-        split = join_dimension(f, d, "key", "key", how, hot_key_rows=50)
+        split = join_dimension(f, d, "key", "key", how, hot_key_rows=50, split_small_dims=True)
         plain = join_dimension(f, d, "key", "key", how, hot_key_rows=None)
         assert sorted(split.collect()) == sorted(plain.collect())
-    assert join_dimension(f, d, "key", "key", "left", hot_key_rows=50).count() == len(facts)
+    assert join_dimension(f, d, "key", "key", "left", hot_key_rows=50, split_small_dims=True).count() == len(facts)
+    plan = join_dimension(f, d, "key", "key", "inner", hot_key_rows=50, split_small_dims=True)
+    assert "_hk" in plan._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_positions_are_a_total_order(spark):
@@ -121,3 +123,14 @@ def test_event_spread_equals_expansion(spark, ranges):
     expanded = weekly_sum(spread_total(df, "total", "share"), "share", "load", cal)
     events = spread_sum(df, "total", "load", calendar_rows=cal)
     assert sorted(events.collect()) == sorted(expanded.collect())
+
+
+def test_small_dimension_skips_the_split(spark, scratch):
+    from loadgrid.operators.joins import broadcast_threshold, fits_broadcast
+
+    spark.createDataFrame([("a", 1)], "key string, v int").write.parquet(f"{scratch}/d")
+    d = spark.read.parquet(f"{scratch}/d")
+    assert broadcast_threshold(spark) > 0 and fits_broadcast(d)
+    f = spark.createDataFrame([(1, "a")], "id int, key string")
+    plan = join_dimension(f, d, "key", "key", "inner", hot_key_rows=1)
+    assert "_hk" not in plan._jdf.queryExecution().optimizedPlan().toString()
