@@ -57,9 +57,10 @@ def join_dimension(
     fact_cols = facts.columns
 
     if hot_key_rows is None or (not split_small_dims and fits_broadcast(dims)):
-        d = dims.withColumnRenamed(dim_key, "_dk")
-        j = facts.join(d, facts[fact_key] == d["_dk"], how)
-        return j.select(*[facts[c] for c in fact_cols], *[d[c] for c in dim_cols])
+        # dimension columns are renamed so both sides may come from one DataFrame
+        d = dims.select(F.col(dim_key).alias("_dk"), *[F.col(c).alias(f"_d_{c}") for c in dim_cols])
+        j = facts.join(d, F.col(fact_key) == F.col("_dk"), how)
+        return j.select(*[F.col(c) for c in fact_cols], *[F.col(f"_d_{c}").alias(c) for c in dim_cols])
 
     hot_keys = (
         facts.where(F.col(fact_key).isNotNull())
