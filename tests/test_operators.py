@@ -134,3 +134,17 @@ def test_small_dimension_skips_the_split(spark, scratch):
     f = spark.createDataFrame([(1, "a")], "id int, key string")
     plan = join_dimension(f, d, "key", "key", "inner", hot_key_rows=1)
     assert "_hk" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_positions_with_one_key_holding_a_third(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("hot", f"id{i:05d}") for i in range(3000)] + [(f"k{i % 50}", f"x{i:05d}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "key string, id string")
+    out = with_position(df, [F.col("key").asc(), F.col("id").asc()])
+    # the hot key's rows are spread over several range partitions
+    parts = out.where(F.col("key") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 1
+    got = [(r.key, r.id) for r in out.orderBy("position").collect()]
+    assert got == sorted(rows)
+    assert out.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()[:] == (1, 9000, 9000)
