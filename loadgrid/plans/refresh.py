@@ -1,11 +1,12 @@
 """The whole planning run: typed tables, weekly series, roadmap, peaks, rejections.
 
-Outputs are published atomically: every table of a run is written under
-``runs/<run id>/`` and only then does ``current`` (a one-row table naming the
-run) switch to it. Readers resolve ``current``, so they never see a half-written
-run. The run id is derived from the inputs and parameters, so rerunning the
-same input rewrites the same folders -- a stopped run can be rerun and no row
-is ever added twice.
+Outputs are published atomically: every table of a run is written once under
+``runs/<run id>/`` and committed, and only then is ``current`` (a one-row
+table naming the run) committed to point at it. Readers resolve ``current``,
+so they never see a half-written run. The run id is derived from the inputs
+and parameters; rerunning the same input commits fresh copies of the same
+tables, so a stopped run can be rerun, no row is ever added twice, and nothing
+written before is deleted.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from loadgrid.config import DEFAULT, PlanningConfig
 from loadgrid.plans import rejections, roadmap, series
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.tables import order_phases
 from loadgrid.sources.task_tables import TaskLists
+from loadgrid.streaming.sinks import commit_write, read_committed
 
 OUTPUTS = (
     "projects", "phases", "contracts", "work_load", "work_capacity", "timeline",
@@ -33,23 +34,24 @@ def run_id(source: str, config: PlanningConfig) -> str:
 
 
 def publish(spark: SparkSession, root: str, run: str, outputs: dict[str, DataFrame]) -> None:
-    """Write every output of a run, then point ``current`` at it."""
+    """Write every output of a run, then commit ``current`` to point at it."""
     root = root.rstrip("/")
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{root}/runs/{run}/{name}")
-    spark.createDataFrame([(run,)], "run STRING").coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/current"
-    )
+        commit_write(df, f"{root}/runs/{run}", name)
+    commit_write(spark.createDataFrame([(run,)], "run STRING").coalesce(1), root, "current")
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Output ``name`` of the run ``current`` points at."""
     root = root.rstrip("/")
-    try:
-        run = spark.read.parquet(f"{root}/current").first().run
-    except AnalysisException as e:
-        raise FileNotFoundError(f"nothing published under {root}") from e
-    return spark.read.parquet(f"{root}/runs/{run}/{name}")
+    pointer = read_committed(spark, root, "current")
+    if pointer is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    run = pointer.first().run
+    df = read_committed(spark, f"{root}/runs/{run}", name)
+    if df is None:
+        raise FileNotFoundError(f"{name} is not part of run {run}")
+    return df
 
 
 def planning_refresh(

@@ -5,13 +5,13 @@ oldest first). A row replaces the stored record of its id only when its
 ``date_updated`` is greater, so late rows and repeats never overwrite and
 applying a batch twice changes nothing.
 
-Layout under the store root, per list:
-  versions/batch=<YYYY-MM>/   the whole store after that batch (parquet)
-  log/                        one row per applied batch, appended after the
-                              version is written
-A batch counts as applied once it is in the log. A stopped run resumes after
-the last logged batch; a batch written but not logged is simply rewritten.
-Each version is read back from storage, so lineage never grows across batches.
+Layout under the store root:
+  versions/<YYYY-MM>/attempt=<id>/   the whole store after that batch, written once
+  versions/_commits/                 one row appended per committed version
+A batch counts as applied once its version is committed. A stopped run resumes
+after the last committed batch; a batch written but not committed is written
+again as a new attempt, and nothing is ever deleted. Each version is read back
+from storage, so lineage never grows across batches.
 """
 
 from __future__ import annotations
@@ -20,14 +20,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loadgrid.functions.dates import utc_month_of_instant
 from loadgrid.operators.versions import VERSION, latest_versions, with_version
 from loadgrid.sources.task_tables import LISTS, TaskLists
-
-LOG_SCHEMA = "batch STRING, applied_at TIMESTAMP"
-
+from loadgrid.streaming.sinks import commit_write, committed, read_committed
 
 def month_batches(df: DataFrame) -> list[dt.date]:
     """The UTC months of ``fetched_at`` present in ``df``, oldest first (a short list)."""
@@ -44,27 +41,21 @@ class TaskStore:
         self.schema = schema
         self.keys = [key] if isinstance(key, str) else list(key)
 
-    def _version_path(self, batch: str) -> str:
-        return f"{self.root}/versions/batch={batch}"
-
     def applied(self) -> list[str]:
         """Names of the batches already applied, in order."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log")
-        except AnalysisException:
-            return []
-        return sorted(r.batch for r in log.select("batch").distinct().collect())
+        return sorted(committed(self.spark, f"{self.root}/versions"))
 
     def read(self, batch: str | None) -> DataFrame:
         """The store after ``batch`` (empty before the first)."""
         cols = self.schema.fieldNames() + [VERSION]
-        if batch is None:
+        stored = None if batch is None else read_committed(self.spark, f"{self.root}/versions", batch)
+        if stored is None:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn(VERSION, F.lit(None).cast("bigint")).select(*cols)
-        return self.spark.read.parquet(self._version_path(batch)).select(*cols)
+        return stored.select(*cols)
 
     def apply(self, batch: str, rows: DataFrame, previous: str | None) -> None:
-        """Merge ``rows`` into the store after ``previous``; write and log it as ``batch``."""
+        """Merge ``rows`` into the store after ``previous``; commit it as ``batch``."""
         stored = self.read(previous).withColumn("_origin", F.lit(1))
         new = with_version(rows).withColumn("_origin", F.lit(0))
         both = stored.unionByName(new)
@@ -72,11 +63,7 @@ class TaskStore:
         order = F.struct(F.col(VERSION), F.col("_origin"), F.negative(F.unix_micros("fetched_at")))
         cols = [c for c in self.schema.fieldNames() if c not in self.keys] + [VERSION]
         merged = latest_versions(both, self.keys, cols, order)
-        merged.write.mode("overwrite").parquet(self._version_path(batch))
-        log = self.spark.createDataFrame(
-            [(batch, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA
-        )
-        log.write.mode("append").parquet(f"{self.root}/log")
+        commit_write(merged, f"{self.root}/versions", batch)
 
     def run(self, rows: DataFrame) -> str | None:
         """Apply every month of ``rows`` not applied yet; returns the last batch."""

@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from loadgrid.config import DEFAULT, PlanningConfig
 from loadgrid.operators.versions import VERSION
 from loadgrid.plans import rejections as batch
 from loadgrid.streaming.current import read_current
-from loadgrid.streaming.sinks import batch_folder, write_batch
+from loadgrid.streaming.sinks import batch_name, latest_batch, read_committed, write_batch
 
 RECORD = T.StructType(
     [
@@ -94,7 +93,7 @@ def start_rejections(
     def sink(df: DataFrame, batch_id: int) -> None:
         write_batch(df, changelog, batch_id)
         now = read_current(spark, changelog, RECORD, ["list", "id"])
-        rejections_from_records(now).write.mode("overwrite").parquet(batch_folder(out, batch_id))
+        write_batch(rejections_from_records(now), out, batch_id)
 
     writer = (
         current.writeStream.outputMode("update")
@@ -109,10 +108,8 @@ def start_rejections(
 def read_rejections(spark: SparkSession, root: str) -> DataFrame:
     """The newest rejected-task table written under ``root``."""
     out = f"{root}/rejected"
-    try:
-        b = spark.read.parquet(out).agg(F.max("batch").alias("b")).first().b
-    except AnalysisException:
-        b = None
-    if b is None:
+    b = latest_batch(spark, out)
+    df = None if b is None else read_committed(spark, out, batch_name(b))
+    if df is None:
         return spark.createDataFrame([], "list string, id string, reason string")
-    return spark.read.parquet(batch_folder(out, int(b)))
+    return df

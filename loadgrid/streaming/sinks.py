@@ -1,30 +1,89 @@
-"""Idempotent micro-batch sinks and readers over shared storage."""
+"""Write-once outputs with an append-only commit log.
+
+Every write goes to a fresh attempt folder (``<name>/attempt=<uuid>``) and is
+then recorded by appending one row to ``<root>/_commits``. Readers resolve each
+name to its latest committed attempt. Nothing is ever deleted or overwritten:
+a retried or rerun write leaves the earlier attempt in place and simply
+commits a new one with the same content, so reruns are idempotent and readers
+never see a half-written folder.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+COMMITS = "name STRING, attempt STRING, committed_at TIMESTAMP"
+
+
+def _root(root: str) -> str:
+    return root.rstrip("/")
+
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+def commit_write(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new attempt of ``name`` under ``root`` and commit it; returns its path."""
+    attempt = uuid.uuid4().hex
+    path = f"{_root(root)}/{name}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    df.sparkSession.createDataFrame(
+        [(name, attempt, dt.datetime.now(dt.timezone.utc))], COMMITS
+    ).write.mode("append").parquet(f"{_root(root)}/_commits")
+    return path
+
+
+def committed(spark: SparkSession, root: str) -> dict[str, str]:
+    """Name -> path of its latest committed attempt (one row per name; a short list)."""
+    try:
+        log = spark.read.schema(COMMITS).parquet(f"{_root(root)}/_commits")
+    except AnalysisException:
+        return {}
+    latest = log.groupBy("name").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    return {r.name: f"{_root(root)}/{r.name}/attempt={r.attempt}" for r in latest.collect()}
+
+
+def read_committed(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """The latest committed attempt of ``name`` (None when never committed)."""
+    path = committed(spark, root).get(name)
+    if path is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:012d}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under its own folder.
+    """Write one micro-batch's rows as a committed attempt of that batch.
 
-    A retried batch overwrites its own folder only, so the sink is exactly-once
-    together with the query checkpoint.
+    A retried batch commits a new attempt; readers take one attempt per batch,
+    so the sink is exactly-once together with the query checkpoint.
     """
-    df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    commit_write(df, root, batch_name(batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All written batches with their ``batch`` number (empty when none yet)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch=*").withColumn(
-            "batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("bigint")
-        )
-    except AnalysisException:
+    """All committed batches with their ``batch`` number (empty when none yet)."""
+    paths = committed(spark, root)
+    parts = [
+        spark.read.schema(schema).parquet(p).withColumn("batch", F.lit(int(n.split("=")[1])))
+        for n, p in paths.items()
+        if n.startswith("batch=")
+    ]
+    if not parts:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def latest_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest committed batch number under ``root``."""
+    ids = [int(n.split("=")[1]) for n in committed(spark, root) if n.startswith("batch=")]
+    return max(ids) if ids else None

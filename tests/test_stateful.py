@@ -153,5 +153,15 @@ def test_missing_store_reads_empty(spark, scratch):
     store = TaskStore(spark, f"{scratch}/none", schemas.PHASE_TASK)
     assert store.applied() == []
     assert store.read(None).count() == 0
+    assert store.read("2024-01").count() == 0
     with pytest.raises(AnalysisException):
-        spark.read.parquet(f"{scratch}/none/log").count()
+        spark.read.parquet(f"{scratch}/none/versions").count()
+
+
+def test_rewrites_keep_earlier_attempts(spark, scratch):
+    from loadgrid.streaming.sinks import commit_write, read_committed
+
+    first = commit_write(spark.createDataFrame([(1,)], "x int"), scratch, "t")
+    second = commit_write(spark.createDataFrame([(2,)], "x int"), scratch, "t")
+    assert first != second and os.path.isdir(first) and os.path.isdir(second)
+    assert [r.x for r in read_committed(spark, scratch, "t").collect()] == [2]
