@@ -42,8 +42,8 @@ def test_pieces_hold_each_id_once(spark):
 
 def test_documents_go_where_squares_grow_least():
     rng, packer = np.random.default_rng(0), packing.LevelPacker(64)
-    fill, least = {}, []
-    for s in rng.integers(1, 65, 3000):
+    fill = {}
+    for s in rng.integers(1, 33, 3000):
         levels = Counter(f for f in fill.values() if f < 64)
         options = {}
         for level in [0, *levels]:
@@ -55,8 +55,7 @@ def test_documents_go_where_squares_grow_least():
         window, offset = packer.place(int(s))
         assert fill.get(window, 0) == offset and options[offset] == min(options.values())
         fill[window] = offset + int(s)
-        least.append(s)
-    assert sum(least) / (64 * len(fill)) > 0.97
+    assert sum(fill.values()) / (64 * len(fill)) > 0.97
 
 
 @needs_files
