@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadgrid.session import checkpoint_dir
 
@@ -47,3 +48,19 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def hashed_sample(rows: DataFrame, size: int, total: int, *key: str) -> DataFrame:
+    """The ``size`` rows of ``rows`` with the smallest hashes of ``key``.
+
+    ``total`` is the number of rows. A filter on the hash, twice as wide as needed,
+    comes before the sort, so that the sort sees a few times ``size`` rows at any
+    scale; put costly conditions after it.
+    """
+    hashed = F.xxhash64(*key)
+    return rows.where(hash_share(hashed) <= (2 * size + 100) / max(total, 1)).orderBy(hashed, *key).limit(size)
+
+
+def hash_share(hashed: Column) -> Column:
+    """A hash as a number from 0 to 1, ascending with it."""
+    return hashed / F.lit(float(1 << 64)) + 0.5

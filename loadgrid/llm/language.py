@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgrid.llm.common import hashed_sample
+
 UNKNOWN = "und"
 BATCH = 1024  # windows that are read side by side
 
@@ -163,18 +165,17 @@ class ByteGRU:
 
 
 def train(sample: DataFrame, max_rows: int = 3000, excerpt: int = 1000, **network) -> ByteGRU | None:
-    """Fit a network on at most ``max_rows`` rows of ``sample`` (``text``, ``lang``).
+    """Fit a network on at most ``max_rows`` rows of ``sample`` (``doc_id``, ``text``, ``lang``).
 
-    The rows with the smallest text hashes are taken, and of each a passage of up
+    The rows with the smallest hashes are taken, and of each a passage of up
     to ``excerpt`` characters from the middle. Rows with a null are left out;
     without any row there is no network (``None``).
     """
-    rows = (
-        sample.where("text is not null and lang is not null and text rlike '[\\\\p{L}]'")
-        .orderBy(F.xxhash64("text"), "lang").limit(max_rows)
-        .select("lang", F.substr("text", F.greatest(F.lit(1), F.expr(f"int((length(text) - {excerpt}) / 2)")), F.lit(excerpt)).alias("text"))
-        .collect()
-    )
+    given = sample.where(r"text is not null and lang is not null and text rlike '\\p{L}'").select("doc_id", "lang", "text")
+    middle = F.greatest(F.lit(1), ((F.length("text") - excerpt) / 2).cast("int"))
+    rows = hashed_sample(given, max_rows, sample.count(), "doc_id", "text", "lang").select(
+        "lang", F.substr("text", middle, F.lit(excerpt)).alias("text")
+    ).collect()
     if not rows:
         return None
     net = ByteGRU(sorted({r.lang for r in rows}), **network)

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadgrid.llm.common import free_name
+from loadgrid.llm.common import free_name, hashed_sample
 
 # The value of an assignment, its second group, must be this long.
 MIN_VALUE = 6
@@ -71,15 +71,17 @@ def labelled_samples(docs: DataFrame, max_docs: int = 1000) -> DataFrame:
 
     Secrets are the values in known forms; ordinary strings are all other tokens of
     four characters or more. Each sample has the ``max_docs`` documents with the
-    smallest text hashes.
+    smallest hashes.
     """
     known = "|".join((ASSIGN, ACCESS, HEX))
-    take = lambda rows: rows.select("text").orderBy(F.xxhash64("text"), "text").limit(max_docs)
+    has = F.col("text").rlike(known)
+    n, n_known = docs.agg(F.count("text"), F.count_if(has)).first()
+    take = lambda rows, total: hashed_sample(rows.select("doc_id", "text"), max_docs, total, "doc_id", "text")
     values = F.transform(
         F.regexp_extract_all("text", F.lit(known), F.lit(0)), lambda m: F.regexp_extract(m, r"[A-Za-z0-9+/_-]+$", 0)
     )
-    secrets = take(docs.where(F.col("text").rlike(known))).select(F.explode(values).alias("value")).where("length(value) >= 16")
-    ordinary = take(docs.where("text is not null")).select(
+    secrets = take(docs.where(has), n_known).select(F.explode(values).alias("value")).where("length(value) >= 16")
+    ordinary = take(docs.where("text is not null"), n).select(
         F.explode(F.regexp_extract_all(F.regexp_replace("text", known, " "), F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value")
     )
     return secrets.withColumn("secret", F.lit(True)).union(ordinary.withColumn("secret", F.lit(False)))

@@ -36,7 +36,7 @@ def test_texts_without_letters(spark):
     rows = spark.createDataFrame([(None,), ("",), ("12 !?",), ("é",), ("x" * 1000,)], "text string")
     got = [r[0] for r in rows.select(language.language_of(F.col("text"), net)).collect()]
     assert [r.lang for r in got[:3]] == ["und"] * 3 and all(r.lang != "und" and 0 <= r.score <= 1 for r in got[3:])
-    assert language.train(spark.createDataFrame([], "text string, lang string")) is None
+    assert language.train(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
 RULES = [UrlRule("net", "/", False), UrlRule("example.net", "/en/", True), UrlRule("example.com", "/de/", False), UrlRule("org", "/fr/", True)]
