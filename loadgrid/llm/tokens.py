@@ -8,8 +8,11 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words whose ids a Python worker keeps; the memory is about 200 bytes each.
-REMEMBERED = 1_000_000
+# Pieces whose ids a Python worker keeps; the memory is about 200 bytes each.
+REMEMBERED = 1_500_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# A plain word with what punctuation follows it; both vocabularies cut between the two.
+WORD = re.compile(f"( ?[{LETTERS}]+)([.,!?;:]*)")
 
 
 class WordEncoder:
@@ -17,17 +20,25 @@ class WordEncoder:
 
     These vocabularies never merge across white space, so a text's ids are those
     of its words in order, and a word that came before need not be encoded again.
-    ``leading_space`` says that a word's ids include the space before it, as in
-    byte-level vocabularies; texts with runs of white space are then encoded whole.
+    New plain words go straight to the file's merging model; all other pieces
+    through the whole tokenizer. ``leading_space`` says that a word's ids include
+    the space before it, as in byte-level vocabularies; texts with runs of white
+    space are then encoded whole.
     """
 
     def __init__(self, path: str, leading_space: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.leading_space = leading_space
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        normalizer = self.tokenizer.normalizer
+        self.lower = bool(normalizer) and normalizer.normalize_str("A") == "a"
+        # The characters that stand for a letter's bytes in the model's vocabulary.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {c: as_bytes(chr(c))[0][0] for c in range(32, 256) if c == 32 or re.match(f"[{LETTERS}]", chr(c))}
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
@@ -37,22 +48,40 @@ class WordEncoder:
             return [text]
         return text.replace(" ", "\0 ").split("\0")
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in found]
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.dtype).tobytes()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _word(self, word: str) -> bytes:
+        found = self.known.get(word)
+        if found is None:
+            plain = (word.lower() if self.lower else word).translate(self.letters)
+            found = self.known[word] = self._bytes([t.id for t in self.model.tokenize(plain)])
+        return found
+
+    def _learn(self, pieces: set[str]) -> None:
+        other = []
+        for piece in pieces:
+            m = WORD.fullmatch(piece)
+            if m and (not m[2] or m[2] in self.known):
+                self.known[piece] = self._word(m[1]) + self.known.get(m[2], b"")
+            else:
+                other.append(piece)
+                if m:
+                    self.known[m[2]] = self._bytes(self.tokenizer.encode(m[2], add_special_tokens=False).ids)
+        for piece, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[piece] = self._bytes(e.ids)
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
         split = [self._pieces(t or "") for t in texts]
-        whole = {p[0] for p in split if len(p) == 1}  # may be long: not to be remembered
-        new = list(set().union(*split) - self.known.keys()) if split else []
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set().union(*split))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        new = set().union(*split) - self.known.keys()
+        if len(self.known) + 2 * len(new) > REMEMBERED:
+            self.known, new = {}, set().union(*split)
+        self._learn(new)
         out = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=self.dtype) for p in split]
-        for text in whole:
-            if len(text) > 100:
-                self.known.pop(text, None)
+        for p in split:
+            if len(p) == 1 and len(p[0]) > 100:  # a whole text: not worth remembering
+                self.known.pop(p[0], None)
         return out
 
 
