@@ -37,10 +37,11 @@ def capacity_hours(text: Column) -> Column:
 
 
 def whole_hour_seconds_from_hours(hours: Column, truncate: bool = True) -> Column:
-    """Hours to seconds, whole hours truncated toward zero by default (37.5 gives 133200)."""
+    """Hours to seconds, whole hours truncated toward zero by default (37.5 gives 133200);
+    null where the seconds don't fit a BIGINT."""
     if not truncate:
         return F.floor(hours * SECONDS_PER_HOUR).try_cast("bigint")
-    return hours.try_cast("bigint") * F.lit(SECONDS_PER_HOUR)
+    return F.try_multiply(hours.try_cast("bigint"), F.lit(SECONDS_PER_HOUR).cast("bigint"))
 
 
 def to_hours(seconds: Column) -> Column:
@@ -57,8 +58,9 @@ def priority_rank(label: Column) -> Column:
 
 
 def workload_label(seconds: Column) -> Column:
-    """Estimate as hover text, such as '10.0 hours'; null stays null."""
-    return F.concat(int_div(seconds, F.lit(SECONDS_PER_HOUR)).cast("string"), F.lit(".0 hours"))
+    """Estimate as hover text, such as '10.0 hours' or '10.5 hours'; null stays null."""
+    hours = F.when(seconds % SECONDS_PER_HOUR == 0, F.concat(int_div(seconds, SECONDS_PER_HOUR).cast("string"), F.lit(".0")))
+    return F.concat(hours.otherwise(to_hours(seconds).cast("string")), F.lit(" hours"))
 
 
 def short_label(name: Column, length: int = 30) -> Column:

@@ -119,6 +119,12 @@ def monthly_roadmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def month_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What runs, is planned and is contracted per line of work at every month start."""
+    run = _run(spark, tables_dir)
+    return roadmap.month_marks(roadmap.roadmap_timeline(run.linked_phases), run.load_vs_capacity)
+
+
 def workload_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hover text of each dated phase's estimate."""
     return roadmap.workload_labels(roadmap.roadmap_timeline(_run(spark, tables_dir).linked_phases))
@@ -144,13 +150,13 @@ def priority_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current tasks breaking the planning preconditions, one row per reason."""
     r = _run(spark, tables_dir)
-    return rejections.rejected_tasks(rejections.rejection_rows(r.lists, r.projects))
+    return rejections.rejected_tasks(rejections.rejection_rows(r.lists))
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected tasks per list and reason with the phase hours they hold back."""
     r = _run(spark, tables_dir)
-    return rejections.rejection_summary(rejections.rejection_rows(r.lists, r.projects))
+    return rejections.rejection_summary(rejections.rejection_rows(r.lists))
 
 
 # Reports --------------------------------------------------------------------

@@ -1,116 +1,25 @@
-"""Many-to-one joins that survive a hot key.
-
-A phase links to its project; one programme project can own a large share of
-all phases, and a shuffle join sends every row of a key to one task.
-:func:`join_dimension` handles such keys in a single pass:
-
-1. fact rows are counted per key (pre-aggregated on the map side); keys above
-   ``hot_key_rows`` are hot. There are at most ``total_rows / hot_key_rows`` of
-   them and the dimension is unique per key, so the hot keys with their
-   dimension columns form a table of proven bound, which is broadcast;
-2. a broadcast join tags hot rows with their dimension columns;
-3. hot rows get a join key that matches nothing and is unique per row
-   (``spread_by``), so the shuffle join that serves the other keys spreads them
-   evenly instead of piling them into one task.
-
-The split costs one extra count per key, so it is skipped when the planner's
-size estimate of the dimension is within the broadcast threshold: a broadcast
-join has no skewed shuffle, adaptive execution broadcasts on the measured size,
-and should the estimate be wrong, its skew-join handling still splits hot
-partitions.
-"""
+"""Many-to-one joins of task rows to what they link to."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fact rows per key above which a key is joined map-side instead of shuffled.
-HOT_KEY_ROWS = 1_000_000
-
-_SPREAD_PREFIX = "\u0000hot\u0000"
 
-
-def join_dimension(
-    facts: DataFrame,
-    dims: DataFrame,
-    fact_key: str,
-    dim_key: str,
-    how: str = "inner",
-    hot_key_rows: int | None = HOT_KEY_ROWS,
-    spread_by: str = "id",
-    split_small_dims: bool = False,
-) -> DataFrame:
+def join_dimension(facts: DataFrame, dims: DataFrame, fact_key: str, dim_key: str, how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``dims`` (unique on ``dim_key``) on ``fact_key = dim_key``.
 
-    ``how`` is 'inner' or 'left'; keys are strings. The result has the facts'
-    columns followed by the dimension's columns except ``dim_key``.
-    ``spread_by`` names a fact column unique per row, used to spread hot rows.
-    ``hot_key_rows=None`` gives a plain join, as does a dimension estimated to
-    fit the broadcast threshold unless ``split_small_dims`` is set.
+    ``how`` is 'inner' or 'left'. The result has the facts' columns followed by the
+    dimension's columns except ``dim_key``; both sides may come from one DataFrame.
+
+    One key may own a third of the facts. The join is left to Spark at every size:
+    both sides are shuffled by nothing but the key, so that adaptive execution can
+    split a hot key's partition over several tasks, or broadcast a dimension that
+    turned out small (see ``build_session``).
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    dim_cols = [c for c in dims.columns if c != dim_key]
-    fact_cols = facts.columns
-
-    if hot_key_rows is None or (not split_small_dims and fits_broadcast(dims)):
-        # dimension columns are renamed so both sides may come from one DataFrame
-        d = dims.select(F.col(dim_key).alias("_dk"), *[F.col(c).alias(f"_d_{c}") for c in dim_cols])
-        j = facts.join(d, F.col(fact_key) == F.col("_dk"), how)
-        return j.select(*[F.col(c) for c in fact_cols], *[F.col(f"_d_{c}").alias(c) for c in dim_cols])
-
-    hot_keys = (
-        facts.where(F.col(fact_key).isNotNull())
-        .groupBy(F.col(fact_key).alias("_hk"))
-        .count()
-        .where(F.col("count") > hot_key_rows)
-        .select("_hk")
-    )
-    hot = hot_keys.join(
-        dims.select(F.col(dim_key).alias("_hd"), *[F.col(c).alias(f"_h_{c}") for c in dim_cols]),
-        F.col("_hk") == F.col("_hd"),
-        "left",
-    )
-    tagged = facts.join(F.broadcast(hot), facts[fact_key] == hot["_hk"], "left")
-    join_key = F.when(
-        F.col("_hk").isNotNull(), F.concat(F.lit(_SPREAD_PREFIX), F.col(spread_by).cast("string"))
-    ).otherwise(F.col(fact_key))
-    tagged = tagged.withColumn("_jk", join_key)
-    cold = dims.select(F.col(dim_key).alias("_cd"), *[F.col(c).alias(f"_c_{c}") for c in dim_cols])
-    j = tagged.join(cold, tagged["_jk"] == cold["_cd"], "left")
-    if how == "inner":
-        j = j.where(F.col("_hd").isNotNull() | F.col("_cd").isNotNull())
-    return j.select(
-        *[F.col(c) for c in fact_cols],
-        *[
-            F.when(F.col("_hk").isNotNull(), F.col(f"_h_{c}")).otherwise(F.col(f"_c_{c}")).alias(c)
-            for c in dim_cols
-        ],
-    )
-
-
-_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def broadcast_threshold(spark) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when disabled)."""
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
-    m = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
-    if not m:
-        return -1
-    value, unit = int(m.group(1)), m.group(2) or "b"
-    return value * _UNITS.get(unit, 1) if value >= 0 else -1
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner would broadcast ``df`` by its size estimate."""
-    limit = broadcast_threshold(df.sparkSession)
-    return limit >= 0 and estimated_bytes(df) <= limit
+    others = [c for c in dims.columns if c != dim_key]
+    renamed = dims.select(F.col(dim_key).alias("_dk"), *[F.col(c).alias(f"_d_{c}") for c in others])
+    joined = facts.join(renamed, F.col(fact_key) == F.col("_dk"), how)
+    return joined.select(*facts.columns, *[F.col(f"_d_{c}").alias(c) for c in others])

@@ -23,7 +23,7 @@ from loadgrid.functions.custom_fields import (
 )
 from loadgrid.functions.dates import exclusive_end, start_day
 from loadgrid.functions.units import estimate_hours, whole_hour_seconds_from_hours, whole_hour_seconds_from_ms
-from loadgrid.operators.joins import HOT_KEY_ROWS, join_dimension
+from loadgrid.operators.joins import join_dimension
 from loadgrid.operators.versions import VERSION, latest_versions, with_version
 from loadgrid.plans.tables import FIELDS
 from loadgrid.sources.task_tables import TaskLists
@@ -173,7 +173,6 @@ def whole_hour_durations(raw_phases: DataFrame) -> DataFrame:
 def project_links(
     lists: TaskLists,
     names: CustomFieldNames = CustomFieldNames(),
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Each current phase's first project link, link count, and whether it is a project."""
     link = custom_field(FIELDS, names.project, names.project_type)["value"]
@@ -184,7 +183,7 @@ def project_links(
     )
     cur = latest_versions(decoded, "id", ["links", "project_id"])
     ids = lists.projects.select("id").distinct().withColumn("known", F.lit(True))
-    j = join_dimension(cur, ids, "project_id", "id", "left", hot_key_rows)
+    j = join_dimension(cur, ids, "project_id", "id", "left")
     return j.select("id", "links", "project_id", F.coalesce("known", F.lit(False)).alias("known"))
 
 

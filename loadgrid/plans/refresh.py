@@ -1,17 +1,16 @@
 """The whole planning run: typed tables, weekly series, roadmap, peaks, rejections.
 
-Outputs are published atomically: every table of a run is written once under
-``runs/<run id>/`` and committed, and only then is ``current`` (a one-row
-table naming the run) committed to point at it. Readers resolve ``current``,
-so they never see a half-written run. The run id is derived from the inputs
-and parameters; rerunning the same input commits fresh copies of the same
-tables, so a stopped run can be rerun, no row is ever added twice, and nothing
-written before is deleted.
+The typed tables are written first and everything else is built from what was
+written, so each task list is read and decoded once. Every run has a folder of
+its own, ``runs/<id>/``; only when all its tables are committed does ``current``
+(a one-row table naming the run) move to it. Readers resolve ``current``, so they
+see one whole run, also while another is being written or after it has stopped.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,25 +21,18 @@ from loadgrid.plans.tables import order_phases
 from loadgrid.sources.task_tables import TaskLists
 from loadgrid.streaming.sinks import commit_write, read_committed
 
+# What a run publishes.
 OUTPUTS = (
-    "projects", "phases", "contracts", "work_load", "work_capacity", "timeline",
-    "field_peaks", "rejected_tasks",
+    "projects", "linked_phases", "contracts", "phases", "work_load", "work_capacity", "load_vs_capacity",
+    "timeline", "field_peaks", "rejected_tasks",
 )
 
 
 def run_id(source: str, config: PlanningConfig) -> str:
-    """A stable id for a run over ``source`` with ``config``."""
+    """An id for runs over ``source`` with ``config``."""
     return hashlib.sha1(f"{source}|{config!r}".encode()).hexdigest()[:16]
 
 
-def publish(spark: SparkSession, root: str, run: str, outputs: dict[str, DataFrame]) -> None:
-    """Write every output of a run, then commit ``current`` to point at it."""
-    root = root.rstrip("/")
-    for name, df in outputs.items():
-        commit_write(df, f"{root}/runs/{run}", name)
-    commit_write(spark.createDataFrame([(run,)], "run STRING").coalesce(1), root, "current")
-
-
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Output ``name`` of the run ``current`` points at."""
     root = root.rstrip("/")
@@ -62,26 +54,26 @@ def planning_refresh(
     config: PlanningConfig = DEFAULT,
 ) -> DataFrame:
     """Compute and publish every planning output; returns the comparison in the period.
-
-    The comparison is built from the published series, read back from storage.
     """
+    root = out_root.rstrip("/")
+    name = f"{run_id(source, config)}-{uuid.uuid4().hex}"
+
+    def written(output: str, df: DataFrame) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(commit_write(df, f"{root}/runs/{name}", output))
+
     run = PlanningRun(spark, lists, config)
-    outputs = {
-        "projects": run.projects,
-        "phases": order_phases(run.phases),
-        "contracts": run.contracts,
-        "work_load": run.work_load,
-        "work_capacity": run.work_capacity,
-        "timeline": roadmap.roadmap_timeline(run.linked_phases),
-        "field_peaks": run.field_peaks,
-        "rejected_tasks": rejections.rejected_tasks(
-            rejections.rejection_rows(lists, run.projects, config.names)
-        ),
-    }
-    publish(spark, out_root, run_id(source, config), outputs)
-    load = read_published(spark, out_root, "work_load")
-    capacity = read_published(spark, out_root, "work_capacity")
-    return series.in_period(series.load_vs_capacity(load, capacity), config.period)
+    run.projects = written("projects", run.projects)
+    run.linked_phases = run.load_phases = written("linked_phases", run.linked_phases)
+    run.contracts = run.capacity_contracts = written("contracts", run.contracts)
+    written("phases", order_phases(run.phases))
+    run.work_load = written("work_load", run.work_load)
+    run.work_capacity = written("work_capacity", run.work_capacity)
+    run.load_vs_capacity = written("load_vs_capacity", run.load_vs_capacity)
+    written("timeline", roadmap.roadmap_timeline(run.linked_phases))
+    written("field_peaks", run.field_peaks)
+    written("rejected_tasks", rejections.rejected_tasks(rejections.rejection_rows(lists, names=config.names)))
+    commit_write(spark.createDataFrame([(name,)], "run STRING").coalesce(1), root, "current")
+    return series.in_period(run.load_vs_capacity, config.period)
 
 
 # Reference SQL (DuckDB): the returned rows are the weekly comparison inside the period.

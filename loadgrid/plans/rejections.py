@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from loadgrid.config import CustomFieldNames
 from loadgrid.functions.custom_fields import custom_field, first_link, number_value, option_label
 from loadgrid.functions.dates import epoch_ms, exclusive_end, monday_count, start_day
-from loadgrid.functions.units import priority_rank, whole_hour_seconds_from_ms
-from loadgrid.operators.joins import HOT_KEY_ROWS, join_dimension
+from loadgrid.functions.units import priority_rank, whole_hour_seconds_from_hours, whole_hour_seconds_from_ms
+from loadgrid.operators.joins import join_dimension
 from loadgrid.operators.versions import VERSION, latest_versions, with_version
 from loadgrid.plans.tables import FIELDS, TYPED_TABLES_SQL
 from loadgrid.sources.task_tables import TaskLists
@@ -65,7 +65,7 @@ def contract_reason_records(raw: DataFrame, names: CustomFieldNames = CustomFiel
         _reasons(
             (cap.isNull() | f.isNull(), "missing_field"),
             (
-                (cap["value"].isNotNull() & number_value(cap["value"]).isNull())
+                (cap["value"].isNotNull() & whole_hour_seconds_from_hours(number_value(cap["value"])).isNull())
                 | _drop_down_bad(f)
                 | _date_bad(F.col("start_date"))
                 | _date_bad(F.col("due_date")),
@@ -106,14 +106,13 @@ def reasons_of_current(
     projects: DataFrame,
     phases: DataFrame,
     contracts: DataFrame,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """(list, id, reason, time_estimate_s) from the current reason records of each list.
 
     Priority and week checks apply to phases whose project exists.
     """
     dims = projects.select("id", "priority", F.lit(True).alias("known"))
-    j = join_dimension(phases, dims, "project_id", "id", "left", hot_key_rows)
+    j = join_dimension(phases, dims, "project_id", "id", "left")
     linked = F.coalesce(F.col("known"), F.lit(False))
     estimated = F.col("time_estimate_s").isNotNull()
     both = F.col("start_date").isNotNull() & F.col("due_date").isNotNull()
@@ -142,20 +141,13 @@ def reasons_of_current(
 
 def rejection_rows(
     lists: TaskLists,
-    projects: DataFrame | None = None,
     names: CustomFieldNames = CustomFieldNames(),
-    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """(list, id, reason, time_estimate_s) for every reason of every current task.
-
-    ``projects`` is accepted for callers holding a projects table; priorities
-    are taken from the current project records either way.
-    """
+    """(list, id, reason, time_estimate_s) for every reason of every current task."""
     return reasons_of_current(
         latest_versions(project_reason_records(lists.projects, names), "id", PROJECT_REASON_COLUMNS),
         latest_versions(phase_reason_records(lists.phases, names), "id", PHASE_REASON_COLUMNS),
         latest_versions(contract_reason_records(lists.contracts, names), "id", CONTRACT_REASON_COLUMNS),
-        hot_key_rows,
     )
 
 

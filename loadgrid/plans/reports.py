@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from loadgrid.config import Calendar, Period
 from loadgrid.functions.units import to_hours
-from loadgrid.operators.joins import HOT_KEY_ROWS
 from loadgrid.plans.series import WEEKLY_SERIES_SQL, dated, in_period
 
 
@@ -308,15 +307,17 @@ def weekly_backlog_carryover(comparison: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_projects(shares: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct projects and phases per field and week (HyperLogLog++)."""
+def approx_active_projects(shares: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct projects and phases per field and week.
+
+    HyperLogLog sketches, which are exact for small counts and within about 2%
+    beyond (at 2**14 buckets).
+    """
+    distinct = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_buckets)).cast("double")
     return (
         shares.where(F.col("field").isNotNull())
         .groupBy("field", "week")
-        .agg(
-            F.approx_count_distinct("project_id", rsd).cast("double").alias("projects"),
-            F.approx_count_distinct("id", rsd).cast("double").alias("phases"),
-        )
+        .agg(F.coalesce(distinct("project_id"), F.lit(0.0)).alias("projects"), distinct("id").alias("phases"))
     )
 
 
@@ -366,7 +367,7 @@ def shares_with_priority(shares: DataFrame, linked: DataFrame) -> DataFrame:
 
 
 def projects_without_phases(
-    projects: DataFrame, phase_links: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS
+    projects: DataFrame, phase_links: DataFrame
 ) -> DataFrame:
     """Projects no current phase links to, and linked ids that are no project.
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadgrid.config import Period
+from loadgrid.config import DEFAULT, Period, PlanningConfig
 from loadgrid.functions.dates import iso_week_label, month_year_label
 from loadgrid.functions.units import priority_rank, short_label, workload_label
 from loadgrid.operators.ordering import with_position
+from loadgrid.operators.weeks import month_calendar
 from loadgrid.plans.series import dated, overlapping_period
 from loadgrid.plans.series import WEEKLY_SERIES_SQL
 from loadgrid.plans.tables import TYPED_TABLES_SQL
@@ -116,6 +117,30 @@ def priority_ranks(projects: DataFrame) -> DataFrame:
     )
 
 
+def month_marks(timeline: DataFrame, comparison: DataFrame, config: PlanningConfig = DEFAULT) -> DataFrame:
+    """What runs, is planned and is contracted in each line of work at every month start.
+
+    One row per mark of the period (both ends included) and calendar field, also
+    where nothing runs. Hours are those of the week that holds the mark.
+    """
+    marks = month_calendar(timeline.sparkSession, config.period.start, config.period.end).select(
+        "month", F.explode(F.array(*[F.lit(f) for f in config.calendar.fields])).alias("field")
+    )
+    # A phase's own marks, so that nothing is compared with every mark.
+    first = F.greatest(F.add_months(F.trunc(F.date_sub("start_date", 1), "month"), 1), F.trunc(F.lit(config.period.start), "month"))
+    last = F.least(F.trunc(F.date_sub("due_date", 1), "month"), F.lit(config.period.end))
+    running = (
+        timeline.where(first <= last)
+        .select("field", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        .groupBy("month", "field").agg(F.count("*").alias("running"))
+    )
+    week = F.date_sub(F.next_day("month", "Mon"), 7)
+    out = marks.join(running, ["month", "field"], "left").withColumn("week", week)
+    return out.join(comparison, ["field", "week"], "left").select(
+        "month", "field", F.coalesce("running", F.lit(0)).cast("bigint").alias("running"), "load_h", "capacity_h"
+    )
+
+
 # Reference SQL (DuckDB).
 ROADMAP_SQL = f"""
 {TYPED_TABLES_SQL},
@@ -154,3 +179,14 @@ FROM projects GROUP BY priority"""
 ISO_WEEK_LABELS_SQL = f"""WITH {WEEKLY_SERIES_SQL}
 SELECT DISTINCT week, lpad(CAST(weekofyear(week) AS VARCHAR), 2, '0') AS week_no,
        strftime(week, '%b %Y') AS month_label FROM load_vs_capacity"""
+MONTH_MARKS_SQL = f"""WITH {WEEKLY_SERIES_SQL},
+marks AS (
+  SELECT CAST(m AS DATE) AS month, field
+  FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) t(m),
+       (VALUES ('Engineering'), ('Artificial Intelligent')) f(field)),
+running AS (
+  SELECT m.month, m.field, count(*) AS n FROM marks m
+  JOIN dated_phases p ON p.field = m.field AND p.start_date <= m.month AND m.month < p.due_date GROUP BY ALL)
+SELECT m.month, m.field, coalesce(r.n, 0) AS running, c.load_h, c.capacity_h
+FROM marks m LEFT JOIN running r ON r.month = m.month AND r.field = m.field
+LEFT JOIN load_vs_capacity c ON c.field = m.field AND c.week = CAST(date_trunc('week', m.month) AS DATE)"""

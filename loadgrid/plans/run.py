@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgrid.config import DEFAULT, PlanningConfig
-from loadgrid.operators.joins import HOT_KEY_ROWS
 from loadgrid.operators.weeks import week_calendar
 from loadgrid.plans import series, tables
 from loadgrid.sources.task_tables import TaskLists
@@ -26,14 +25,10 @@ class PlanningRun:
         spark: SparkSession,
         lists: TaskLists,
         config: PlanningConfig = DEFAULT,
-        hot_key_rows: int | None = HOT_KEY_ROWS,
-        split_small_dims: bool = False,
     ):
         self.spark = spark
         self.lists = lists
         self.config = config
-        self.hot_key_rows = hot_key_rows
-        self.split_small_dims = split_small_dims
 
     @cached_property
     def projects(self) -> DataFrame:
@@ -49,8 +44,7 @@ class PlanningRun:
     def linked_phases(self) -> DataFrame:
         """Phases with a known project plus its priority, rank, field and name."""
         return tables.linked_phases(
-            self.current_phases, self.projects, self.hot_key_rows,
-            split_small_dims=self.split_small_dims,
+            self.current_phases, self.projects,
         )
 
     @cached_property
@@ -62,7 +56,7 @@ class PlanningRun:
         )
         dims = tables.projects_table(self.lists.projects, self.config.names, ["field", "priority"])
         return tables.linked_phases(
-            current, dims, self.hot_key_rows, with_name=False, split_small_dims=self.split_small_dims
+            current, dims, with_name=False
         )
 
     @cached_property

@@ -18,7 +18,7 @@ from loadgrid.functions.units import (
     whole_hour_seconds_from_hours,
     whole_hour_seconds_from_ms,
 )
-from loadgrid.operators.joins import HOT_KEY_ROWS, join_dimension
+from loadgrid.operators.joins import join_dimension
 from loadgrid.operators.versions import VERSION, latest_versions, with_version
 
 PROJECT_COLUMNS = ["id", "name", "status", "type", "field", "priority"]
@@ -101,9 +101,7 @@ def current_phases(
 def linked_phases(
     phases: DataFrame,
     projects: DataFrame,
-    hot_key_rows: int | None = HOT_KEY_ROWS,
     with_name: bool = True,
-    split_small_dims: bool = False,
 ) -> DataFrame:
     """Current phases joined to their known project, with the project's priority,
     rank, field and (``with_name``) name; phases with no or an unknown project
@@ -117,8 +115,7 @@ def linked_phases(
     if with_name:
         cols.append(F.col("name").alias("project_name"))
     return join_dimension(
-        phases, projects.select(*cols), "project_id", "id", "inner", hot_key_rows,
-        split_small_dims=split_small_dims,
+        phases, projects.select(*cols), "project_id", "id", "inner",
     )
 
 

@@ -6,9 +6,12 @@ oldest first). A row replaces the stored record of its id only when its
 applying a batch twice changes nothing.
 
 Layout under the store root:
-  versions/<YYYY-MM>/attempt=<id>/   the whole store after that batch, written once
+  versions/<batch>/attempt=<id>/   the whole store after that batch, written once
   versions/_commits/                 one row appended per committed version
-A batch counts as applied once its version is committed. A stopped run resumes
+A batch is named after its place in the order of application, its month and a
+digest of its rows. It counts as applied once its version is committed; a month
+whose rows have changed since, because late rows arrived or an older month was
+filled in, has a new digest and is merged again. A stopped run resumes
 after the last committed batch; a batch written but not committed is written
 again as a new attempt, and nothing is ever deleted. Each version is read back
 from storage, so lineage never grows across batches.
@@ -26,10 +29,11 @@ from loadgrid.operators.versions import VERSION, latest_versions, with_version
 from loadgrid.sources.task_tables import LISTS, TaskLists
 from loadgrid.streaming.sinks import commit_write, committed, read_committed
 
-def month_batches(df: DataFrame) -> list[dt.date]:
-    """The UTC months of ``fetched_at`` present in ``df``, oldest first (a short list)."""
-    m = utc_month_of_instant(F.col("fetched_at")).alias("m")
-    return [r.m for r in df.select(m).distinct().orderBy("m").collect()]
+def month_batches(df: DataFrame, keys: list[str]) -> list[tuple[dt.date, str]]:
+    """The UTC months of ``fetched_at`` in ``df``, oldest first, each with a digest of its rows."""
+    row = F.xxhash64(*keys, "date_updated", "fetched_at").cast("decimal(38,0)")
+    months = df.groupBy(utc_month_of_instant(F.col("fetched_at")).alias("m")).agg(F.count("*").alias("n"), F.sum(row).alias("h"))
+    return [(r.m, f"{r.n}-{int(r.h) % (1 << 64):016x}") for r in months.orderBy("m").collect()]
 
 
 class TaskStore:
@@ -42,7 +46,7 @@ class TaskStore:
         self.keys = [key] if isinstance(key, str) else list(key)
 
     def applied(self) -> list[str]:
-        """Names of the batches already applied, in order."""
+        """Names of the batches already applied, in order: ``<number>_<month>_<digest>``."""
         return sorted(committed(self.spark, f"{self.root}/versions"))
 
     def read(self, batch: str | None) -> DataFrame:
@@ -66,16 +70,17 @@ class TaskStore:
         commit_write(merged, f"{self.root}/versions", batch)
 
     def run(self, rows: DataFrame) -> str | None:
-        """Apply every month of ``rows`` not applied yet; returns the last batch."""
-        done = self.applied()
-        last = done[-1] if done else None
-        for month in month_batches(rows):
-            name = f"{month:%Y-%m}"
-            if last is not None and name <= last:
+        """Apply every month of ``rows`` that isn't applied as it is now; returns the last batch."""
+        names = self.applied()
+        last, done = (names[-1] if names else None), {n.split("_", 1)[1] for n in names}
+        for month, digest in month_batches(rows, self.keys):
+            batch = f"{month:%Y-%m}_{digest}"
+            if batch in done:
                 continue
             start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
             end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
             batch_rows = rows.where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
+            name = f"{int(last.split('_')[0]) + 1 if last else 0:06d}_{batch}"
             self.apply(name, batch_rows, last)
             last = name
         return last

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a planning job relies on; values a cluster already sets are kept.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -43,12 +45,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's persistent outputs: below ``spark.checkpoint.dir`` when
-    set, else below the session's warehouse folder (shared storage on a cluster)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return f"{base}/loadgrid/{name}"
+    """The folder for a job's persistent outputs, below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/loadgrid/{name}"
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path that no other run uses, below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to shared storage and read from there.
+
+    What follows can use the rows more than once without computing them again,
+    also after executors are lost.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -39,7 +39,9 @@ def committed(spark: SparkSession, root: str) -> dict[str, str]:
     """Name -> path of its latest committed attempt (one row per name; a short list)."""
     try:
         log = spark.read.schema(COMMITS).parquet(f"{_root(root)}/_commits")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     latest = log.groupBy("name").agg(F.max_by("attempt", "committed_at").alias("attempt"))
     return {r.name: f"{_root(root)}/{r.name}/attempt={r.attempt}" for r in latest.collect()}

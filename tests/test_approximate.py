@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadgrid.plans import reports
@@ -9,8 +10,9 @@ from loadgrid.plans.run import PlanningRun
 from loadgrid.sources.task_tables import read_task_lists
 
 
-def test_active_projects_within_five_percent(spark, data_root):
-    run = PlanningRun(spark, read_task_lists(spark, f"{data_root}/sf0.01"))
+@pytest.mark.parametrize("tables_set", ["sf0.001", "sf0.01", "odd"])
+def test_active_projects_within_five_percent(spark, data_root, tables_set):
+    run = PlanningRun(spark, read_task_lists(spark, f"{data_root}/{tables_set}"))
     approx = {(r.field, r.week): (r.projects, r.phases) for r in reports.approx_active_projects(run.phase_week_shares).collect()}
     exact = (
         run.phase_week_shares.where(F.col("field").isNotNull())

@@ -115,5 +115,10 @@ def test_labels(spark):
     assert one(spark, iso_week_label, dt.date(2024, 1, 15), "date") == "03"
     assert one(spark, workload_label, 36000, "bigint") == "10.0 hours"
     assert one(spark, workload_label, 0, "bigint") == "0.0 hours"
+    assert one(spark, workload_label, 37800, "bigint") == "10.5 hours"
+
+
+def test_capacity_beyond_any_number_of_seconds_is_null(spark):
+    assert one(spark, whole_hour_seconds_from_hours, 1e16, "double") is None
     assert one(spark, lambda c: short_label(c), " " + "é" * 40, "string") == " " + "é" * 29
     assert [one(spark, priority_rank, p, "string") for p in ("urgent", "high", "normal", "low", "Urgent", None)] == [0, 1, 2, 3, None, None]

@@ -18,14 +18,3 @@ def test_series_independent_of_time_zone_and_partitions(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old_tz)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
-
-
-def test_hot_project_split_matches_plain_join(spark, data_root):
-    from loadgrid.sources.task_tables import read_task_lists
-
-    lists = read_task_lists(spark, f"{data_root}/sf0.01")
-    plain = PlanningRun(spark, lists, hot_key_rows=None)
-    # the programme project owns about a tenth of all phases, far above 100 rows
-    split = PlanningRun(spark, lists, hot_key_rows=100, split_small_dims=True)
-    assert sorted(split.work_load.collect()) == sorted(plain.work_load.collect())
-    assert sorted(split.phases.collect()) == sorted(plain.phases.collect())

@@ -5,6 +5,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadgrid.config import Calendar
@@ -74,19 +75,32 @@ def test_latest_versions_prefer_newest_then_first_fetched(spark):
     assert s == {"a": (10, 3, 4), "b": (5, 1, 2)}
 
 
-def test_hot_key_split_join_equals_plain_join(spark):
-    random.seed(7)
-    facts = [(i, "hot" if i % 3 == 0 else f"k{random.randint(0, 20)}") for i in range(600)]
-    facts += [(1000, None), (1001, "missing")]
-    f = spark.createDataFrame(facts, "id int, key string")
-    d = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(21)], "key string, label string")
-    for how in ("inner", "left"):
-        split = join_dimension(f, d, "key", "key", how, hot_key_rows=50, split_small_dims=True)
-        plain = join_dimension(f, d, "key", "key", how, hot_key_rows=None)
-        assert sorted(split.collect()) == sorted(plain.collect())
-    assert join_dimension(f, d, "key", "key", "left", hot_key_rows=50, split_small_dims=True).count() == len(facts)
-    plan = join_dimension(f, d, "key", "key", "inner", hot_key_rows=50, split_small_dims=True)
-    assert "_hk" in plan._jdf.queryExecution().optimizedPlan().toString()
+def test_join_splits_a_key_that_owns_a_third(spark, scratch):
+    spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 'hot', concat('k', id % 500)) key", "repeat('x', 40) note").write.parquet(f"{scratch}/f")
+    spark.range(500).selectExpr("concat('k', id) key", "id label").unionByName(
+        spark.createDataFrame([("hot", -1)], "key string, label bigint")
+    ).write.parquet(f"{scratch}/d")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        f, d = spark.read.parquet(f"{scratch}/f").repartition(8), spark.read.parquet(f"{scratch}/d")
+        joined = join_dimension(f, d, "key", "key", "left")
+        rows = joined.collect()
+        assert len(rows) == 60_000 and all(r.label == (-1 if r.key == "hot" else int(r.key[1:])) for r in rows)
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_join_of_a_table_with_itself(spark):
+    d = spark.createDataFrame([("a", "b"), ("b", None), ("c", "z")], "id string, up string")
+    assert join_dimension(d.select("id", "up"), d.selectExpr("id", "upper(id) label"), "up", "id").collect() == [("a", "b", "B")]
 
 
 def test_positions_are_a_total_order(spark):
@@ -125,15 +139,16 @@ def test_event_spread_equals_expansion(spark, ranges):
     assert sorted(events.collect()) == sorted(expanded.collect())
 
 
-def test_small_dimension_skips_the_split(spark, scratch):
-    from loadgrid.operators.joins import broadcast_threshold, fits_broadcast
+def test_positions_of_many_wide_rows(spark):
+    from pyspark.sql import functions as F
 
-    spark.createDataFrame([("a", 1)], "key string, v int").write.parquet(f"{scratch}/d")
-    d = spark.read.parquet(f"{scratch}/d")
-    assert broadcast_threshold(spark) > 0 and fits_broadcast(d)
-    f = spark.createDataFrame([(1, "a")], "id int, key string")
-    plan = join_dimension(f, d, "key", "key", "inner", hot_key_rows=1)
-    assert "_hk" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    df = spark.range(1_000_000, numPartitions=9).select(
+        F.xxhash64("id").alias("key"), "id", F.repeat(F.lit("w"), (F.col("id") % 20).cast("int")).alias("note")
+    )
+    out = with_position(df, [F.col("key").asc(), F.col("id").asc()])
+    assert out.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()[:] == (1, 1_000_000, 1_000_000)
+    w = Window.partitionBy(F.floor(F.col("position") / 1000)).orderBy("position")
+    assert out.withColumn("before", F.lag("key").over(w)).where("before > key").count() == 0
 
 
 def test_positions_with_one_key_holding_a_third(spark):

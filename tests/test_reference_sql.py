@@ -24,6 +24,7 @@ CASES = [
     (jobs.phase_order_by_label, roadmap.PHASE_ORDER_BY_LABEL_SQL),
     (jobs.phases_in_period, roadmap.PHASES_IN_PERIOD_SQL),
     (jobs.monthly_roadmap, roadmap.MONTHLY_ROADMAP_SQL),
+    (jobs.month_marks, roadmap.MONTH_MARKS_SQL),
     (jobs.workload_labels, roadmap.WORKLOAD_LABELS_SQL),
     (jobs.short_project_names, roadmap.SHORT_PROJECT_NAMES_SQL),
     (jobs.priority_ranks, roadmap.PRIORITY_RANKS_SQL),

@@ -57,8 +57,8 @@ def bad_rows():
 
 
 def test_each_reason(spark):
-    run = PlanningRun(spark, lists_from_rows(spark, *bad_rows()), hot_key_rows=None)
-    rows = rejection_rows(run.lists, run.projects)
+    run = PlanningRun(spark, lists_from_rows(spark, *bad_rows()))
+    rows = rejection_rows(run.lists)
     got = {(r.list, r.id, r.reason) for r in rejected_tasks(rows).collect()}
     assert got == {
         ("projects", "PB", "bad_value"),
@@ -81,7 +81,7 @@ def test_each_reason(spark):
 
 
 def test_bad_rows_never_stop_the_series(spark):
-    run = PlanningRun(spark, lists_from_rows(spark, *bad_rows()), hot_key_rows=None)
+    run = PlanningRun(spark, lists_from_rows(spark, *bad_rows()))
     assert run.work_load.count() == 314
     cap = {(r.field, str(r.week)): r.capacity_s for r in run.work_capacity.collect()}
     # c_ok (' 40 ') and c_text ('40h' gives null) on the same Monday; c_nofield has no field

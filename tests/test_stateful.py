@@ -58,9 +58,9 @@ def test_store_resumes_and_reapplies_idempotently(spark, scratch):
     store = TaskStore(spark, f"{scratch}/phases", schemas.PHASE_TASK)
     # stop after the first month, then resume
     store.run(df.where(F.col("fetched_at") < F.lit(dt.datetime(2024, 2, 1, tzinfo=UTC))))
-    assert store.applied() == ["2024-01"]
+    assert [n.split("_")[1] for n in store.applied()] == ["2024-01"]
     last = store.run(df)
-    assert store.applied() == ["2024-01", "2024-02", "2024-03"]
+    assert [n.split("_")[1] for n in store.applied()] == ["2024-01", "2024-02", "2024-03"]
     final = {(r.id, r.version_ms) for r in store.read(last).collect()}
     assert final == {("a", 300), ("b", 60), ("c", 70)}
     # applying March again on top of the final store changes nothing
@@ -70,6 +70,44 @@ def test_store_resumes_and_reapplies_idempotently(spark, scratch):
     assert {(r.id, r.version_ms) for r in store.read("2024-03-again").collect()} == final
 
 
+def test_store_takes_rows_that_arrive_in_applied_months(spark, scratch):
+    _, rows, _ = history_rows()
+    january, december = dt.datetime(2024, 1, 9, tzinfo=UTC), dt.datetime(2023, 12, 9, tzinfo=UTC)
+    store = TaskStore(spark, f"{scratch}/phases", schemas.PHASE_TASK)
+    store.run(spark.createDataFrame(rows, schemas.PHASE_TASK))
+    late = [
+        phase("a", ["P1"], None, None, 1, updated="400", fetched=january),
+        phase("d", ["P1"], None, None, 1, updated="5", fetched=january),
+        phase("e", ["P1"], None, None, 1, updated="6", fetched=december),
+        phase("b", ["P1"], None, None, 1, updated="40", fetched=december),
+    ]
+    last = store.run(spark.createDataFrame([*rows, *late], schemas.PHASE_TASK))
+    assert {(r.id, r.version_ms) for r in store.read(last).collect()} == {("a", 400), ("b", 60), ("c", 70), ("d", 5), ("e", 6)}
+    assert store.run(spark.createDataFrame([*rows, *late], schemas.PHASE_TASK)) == last
+
+
+@pytest.mark.parametrize("writes", [1, 4, 10])
+def test_stopped_refresh_leaves_the_published_run_whole(spark, scratch, monkeypatch, writes):
+    from loadgrid.plans import refresh
+
+    projects, phases, contracts = golden_rows()
+    out = f"{scratch}/planning"
+    planning_refresh(spark, lists_from_rows(spark, projects, phases, contracts), out, "golden")
+    before = {name: sorted(read_published(spark, out, name).collect(), key=str) for name in refresh.OUTPUTS}
+    left, write = [writes], refresh.commit_write
+
+    def stops(df, root, name):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        return write(df, root, name)
+
+    monkeypatch.setattr(refresh, "commit_write", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        planning_refresh(spark, lists_from_rows(spark, projects[:1], phases[:2], contracts), out, "golden")
+    assert before == {name: sorted(read_published(spark, out, name).collect(), key=str) for name in refresh.OUTPUTS}
+
+
 def test_refresh_publishes_and_reruns(spark, scratch):
     lists = lists_from_rows(spark, *golden_rows())
     out = f"{scratch}/planning"
