@@ -158,9 +158,12 @@ class ByteGRU:
         sums = np.empty((len(x), len(self.labels)))
         for at in range(0, len(x), BATCH):
             part = slice(at, at + BATCH)
-            p = _softmax(self.position_scores(self._read(x[part])))
-            p *= (np.arange(w)[:, None] < used[part])[..., None]
-            sums[part] = p.sum(0)
+            scores = self.position_scores(self._read(x[part]))
+            # Labels first: numpy is slow along an axis of a few elements.
+            p = np.ascontiguousarray(np.moveaxis(scores, -1, 0))
+            np.exp(p - p.max(0), out=p)
+            p *= (np.arange(w)[:, None] < used[part]) / p.sum(0)
+            sums[part] = p.sum(1).T
         return np.add.reduceat(sums, ends - windows, axis=0) / sizes[:, None]
 
 
