@@ -77,4 +77,4 @@ def test_field_peaks(run):
 
 
 def test_golden_has_no_rejections(run):
-    assert rejected_tasks(rejection_rows(run.lists, run.projects)).count() == 0
+    assert rejected_tasks(rejection_rows(run.lists)).count() == 0
