@@ -141,8 +141,9 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     """The documents that pass, with failing lines removed and ``n_chars`` counted anew."""
     out = document_measures(docs, "text", rules)
     name = out.columns[-1]
-    # explode() instead of a filter, which the optimizer would move below the measures and so compute them twice
-    m = F.col(f"`{name}`")
-    out = out.withColumn(name, F.explode(F.when(m["kept"], F.array(m))))
+    m, keep = F.col(f"`{name}`"), free_name(out, "keep")
+    # The partition's number keeps the optimizer from moving the filter below the
+    # measures, where it would compute them a second time.
+    out = out.withColumn(keep, m["kept"] & (F.spark_partition_id() >= 0)).where(F.col(keep))
     new = {"text": m["clean_text"], "n_chars": F.length(m["clean_text"]).cast("long")}
     return out.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
