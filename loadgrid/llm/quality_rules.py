@@ -133,7 +133,7 @@ def line_passes(line: Column, rules: LineRules = LineRules()) -> Column:
     menu = n - F.length(F.regexp_replace(line, "[|»›•·]", "")) > rules.max_separators
     symbols = n - F.length(F.regexp_replace(line, r"[#*$%&|<>]", "")) > rules.max_symbol_share * n
     shouted = n - F.length(F.regexp_replace(line, "!!", "")) > rules.max_symbol_share * n
-    notice = F.lower(line).rlike("|".join(BOILERPLATE)) & (F.size(F.split(line, " ")) <= rules.max_notice_words)
+    notice = line.rlike(f"(?i)(?:{'|'.join(BOILERPLATE)})") & (F.size(F.split(line, " ")) <= rules.max_notice_words)
     return (short | ended) & ~menu & ~symbols & ~shouted & ~notice
 
 
@@ -141,9 +141,10 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFram
     """The documents that pass, with failing lines removed and ``n_chars`` counted anew."""
     out = document_measures(docs, "text", rules)
     name = out.columns[-1]
-    m, keep = F.col(f"`{name}`"), free_name(out, "keep")
-    # The partition's number keeps the optimizer from moving the filter below the
-    # measures, where it would compute them a second time.
-    out = out.withColumn(keep, m["kept"] & (F.spark_partition_id() >= 0)).where(F.col(keep))
+    m = F.col(f"`{name}`")
+    # explode() drops the failed ones. A plain filter, or one that the optimizer infers
+    # from a deterministic explode(), would compute the measures a second time.
+    keep = m["kept"] & (F.spark_partition_id() >= 0)
+    out = out.withColumn(name, F.explode(F.when(keep, F.array(m))))
     new = {"text": m["clean_text"], "n_chars": F.length(m["clean_text"]).cast("long")}
     return out.select(*[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
