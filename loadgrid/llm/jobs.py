@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgrid.llm import language, mixing, packing, quality_rules, secret_scan, sharding, simhash, token_files, url_filter, vector_links
-from loadgrid.llm.common import new_folder, read_table
+from loadgrid.llm.common import new_folder, read_table, stored
 
 # Shares of the training mixture; sources that aren't named share the rest.
 SOURCE_WEIGHTS = {"src0": 0.2}
@@ -91,7 +91,7 @@ def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    key = ["doc_id", "text_crc32"]
+    rows, key = stored(rows, "document-sizes"), ["doc_id", "text_crc32"]
     sizes = sharding.slot_sizes(rows, sharding.slot_of(*key), F.col("size"))
     path = new_folder(spark, "slot-maps")
     sharding.save_map(spark, path, 1, sharding.balance(sizes, SHARDS), sizes)
