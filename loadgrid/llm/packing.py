@@ -25,6 +25,8 @@ PIECES = (
 PARTITION_IDS = 1 << 36
 # At the end, windows filled to less than this share are poured together.
 FULL_ENOUGH = 0.98
+# Pieces that leave a task at once.
+BATCH_PIECES = 1000
 
 
 class LevelPacker:
@@ -97,20 +99,22 @@ def pack_documents(
         encoder = word_encoder(tokenizer, leading_space)
         packer = LevelPacker(window, TaskContext.get().partitionId() * PARTITION_IDS)
         open_windows: dict[int, list[tuple]] = {}
+        done = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, done = batch.slice(at, 500), []
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist()), strict=True):
-                    ids = np.append(ids, ids.dtype.type(end_id)).astype("<u4")
-                    for start in range(0, len(ids), window):
-                        piece = ids[start : start + window]
-                        window_id, offset = packer.place(len(piece))
-                        row = (doc, start, len(piece), len(ids), window_id, offset, piece.tobytes())
-                        if offset + len(piece) == window:
-                            done += [*open_windows.pop(window_id, []), row]
-                        else:
-                            open_windows.setdefault(window_id, []).append(row)
-                yield batch_of(done)
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                ids = np.append(ids, ids.dtype.type(end_id)).astype("<u4")
+                for start in range(0, len(ids), window):
+                    piece = ids[start : start + window]
+                    window_id, offset = packer.place(len(piece))
+                    row = (doc, start, len(piece), len(ids), window_id, offset, piece.tobytes())
+                    if offset + len(piece) == window:
+                        done += [*open_windows.pop(window_id, []), row]
+                    else:
+                        open_windows.setdefault(window_id, []).append(row)
+                if len(done) >= BATCH_PIECES:
+                    yield batch_of(done)
+                    done = []
+        yield batch_of(done)
         filled = lambda rows: rows[-1][5] + rows[-1][2]
         last = sorted(open_windows.values(), key=filled, reverse=True)
         kept = [r for rows in last if filled(rows) >= FULL_ENOUGH * window for r in rows]

@@ -124,15 +124,13 @@ def write_token_files(
         encoder, file = word_encoder(tokenizer, leading_space), TaskContext.get().partitionId()
         page, first, waiting, n = 0, 0, [], 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                keys = [None if k is None or k != k else int(k) for k in part["doc_id"].astype(object)]
-                for doc, ids in zip(keys, encoder.encode(part["text"].tolist()), strict=True):
-                    waiting.append((doc, np.append(ids, ids.dtype.type(end_id))))
-                    n += len(ids) + 1
-                    if n >= PAGE_IDS:
-                        yield pd.DataFrame([_page(file, page, first, waiting)])
-                        page, first, waiting, n = page + 1, first + n, [], 0
+            keys = [None if k is None or k != k else int(k) for k in batch["doc_id"].astype(object)]
+            for doc, ids in zip(keys, encoder.encode(batch["text"].tolist()), strict=True):
+                waiting.append((doc, np.append(ids, ids.dtype.type(end_id))))
+                n += len(ids) + 1
+                if n >= PAGE_IDS:
+                    yield pd.DataFrame([_page(file, page, first, waiting)])
+                    page, first, waiting, n = page + 1, first + n, [], 0
         if waiting:
             yield pd.DataFrame([_page(file, page, first, waiting)])
 

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Pieces whose ids a Python worker keeps; the memory is about 200 bytes each.
 REMEMBERED = 1_500_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # A plain word with what punctuation follows it; both vocabularies cut between the two.
-WORD = re.compile(f"( ?[{LETTERS}]+)([.,!?;:]*)")
+WORD = re.compile(f"( ?[{LETTERS}]+)([!-/:-@\\[-`{{-~]*)")
+# White space in Arrow's regular expressions, whose own class is ASCII only.
+BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+# Bytes of text that are encoded at once (a longer text goes alone).
+PART_BYTES = 1 << 23
 
 
 class WordEncoder:
@@ -41,15 +49,8 @@ class WordEncoder:
         self.letters = {c: as_bytes(chr(c))[0][0] for c in range(32, 256) if c == 32 or re.match(f"[{LETTERS}]", chr(c))}
         self.known: dict[str, bytes] = {}
 
-    def _pieces(self, text: str) -> list[str]:
-        if not self.leading_space:
-            return text.split(" ")
-        if "\0" in text or re.search(r" \s|\s ", text):
-            return [text]
-        return text.replace(" ", "\0 ").split("\0")
-
     def _bytes(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=self.dtype).tobytes()
+        return array(self.dtype.char, ids).tobytes()
 
     def _word(self, word: str) -> bytes:
         found = self.known.get(word)
@@ -71,18 +72,44 @@ class WordEncoder:
         for piece, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
             self.known[piece] = self._bytes(e.ids)
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text; a null text has none."""
-        split = [self._pieces(t or "") for t in texts]
-        new = set().union(*split) - self.known.keys()
+    def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        alone = {}
+        if self.leading_space:
+            runs = pc.match_substring_regex(texts, f" {BLANK}|{BLANK} |\\x00")
+            for i in np.flatnonzero(runs.to_numpy(zero_copy_only=False)).tolist():
+                ids = self.tokenizer.encode_batch_fast([texts[i].as_py()], add_special_tokens=False)[0].ids
+                alone[i] = np.array(ids, dtype=self.dtype)
+            texts = pc.replace_substring(pc.if_else(runs, "", texts), " ", "\0 ")
+            # A newline between words is a piece of its own.
+            runs = pc.match_substring_regex(texts, f"\n{BLANK}|{BLANK}\n")
+            texts = pc.if_else(runs, texts, pc.replace_substring(texts, "\n", "\0\n\0"))
+        else:
+            texts = pc.replace_substring(texts, "\n", " ")
+        split = pc.split_pattern(texts, "\0" if self.leading_space else " ")
+        pieces = split.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        new = set(distinct) - self.known.keys()
         if len(self.known) + 2 * len(new) > REMEMBERED:
-            self.known, new = {}, set().union(*split)
+            self.known, new = {}, set(distinct)
         self._learn(new)
-        out = [np.frombuffer(b"".join(map(self.known.__getitem__, p)), dtype=self.dtype) for p in split]
-        for p in split:
-            if len(p) == 1 and len(p[0]) > 100:  # a whole text: not worth remembering
-                self.known.pop(p[0], None)
-        return out
+        # Taking each piece's ids lays them end to end in one buffer.
+        ids = pa.array([self.known[p] for p in distinct], type=pa.large_binary()).take(pieces.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()] // self.dtype.itemsize
+        flat = np.frombuffer(data or b"", dtype=self.dtype, count=ends[-1])
+        for i, (start, end) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
+            yield alone[i] if i in alone else flat[start:end]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text in turn; a null text has none."""
+        if not isinstance(texts, pa.Array):
+            texts = pa.array(texts, type=pa.large_string())
+        texts = texts.cast(pa.large_string()).fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy()) // PART_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield from self._encode_part(texts.slice(start, end - start))
 
 
 @lru_cache(maxsize=4)

@@ -15,6 +15,7 @@ def test_word_by_word_equals_whole_texts(spark, data_root, name, leading_space):
     texts = [r[1] for r in documents()] + [r.text for r in table.select("text").collect()] + [
         "It's DON'T we'll 's 't", "ÀÉÎ ñandú Straße ÿ.", "école café.", "a.b,c", "end. ", " start", "x  y", "tab\there\n\nthere \n",
         "İstanbul ΑΣ ΑΣ.", "a b c d", "wait... what?! (yes) a;b", "日本語 テキスト", "<|startoftext|>a <|endoftext|> b", "nul\0 byte", "×÷ 3×4",
+        "one\ntwo.\nThree\n", "one\n\ntwo\n\n", "\n", "a\t\nb", "rock'\n's <b>x</b>&&& a_ b[c] $$$",
     ]
     encoder = WordEncoder(f"{FOLDER}/{name}", leading_space)
     for _ in range(2):
