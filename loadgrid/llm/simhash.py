@@ -97,30 +97,39 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return edges.union(met.select("a", F.explode("all").alias("b")).where("a != b").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``fp``, ``component`` and ``component_id`` of every row.
-
-    Rows with equal fingerprints, or ones linked within ``max_bits``, form a
-    component. ``component`` is its smallest fingerprint and ``component_id`` its
-    smallest ``doc_id`` (null only if no row in it has an id). Texts without words
-    share fingerprint 0. Repeated rows stay.
-    """
-    rows = stored(
+def _printed(docs: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id``, ``text_hash`` and fingerprint ``fp`` of every row, stored."""
+    return stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"), shingle).alias("fp")),
         "fingerprints",
     )
+
+
+def _components(rows: DataFrame, max_bits: int) -> DataFrame:
+    """``fp``, ``component`` and ``component_id`` of every distinct fingerprint in ``rows``."""
     first = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(rows.select("fp").distinct(), max_bits))
     linked = roots.select(F.col("node").alias("fp"), "root").union(roots.select("root", "root").distinct())
     linked = linked.join(first, "fp")
     lowest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(lowest, "root").select("fp", F.col("root").alias("component"), "component_id")
-    by_print = first.join(linked, "fp", "left").select(
+    return first.join(linked, "fp", "left").select(
         "fp",
         F.coalesce("component", "fp").alias("component"),
         F.coalesce("component_id", "first_id").alias("component_id"),
     )
-    return rows.join(by_print, "fp").select("doc_id", "text_hash", "fp", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``fp``, ``component`` and ``component_id`` of every row.
+
+    Rows with equal fingerprints, or ones linked within ``max_bits``, form a
+    component. ``component`` is its smallest fingerprint and ``component_id`` its
+    smallest ``doc_id`` (null only if no row in it has an id). Texts without words
+    share fingerprint 0. Repeated rows stay.
+    """
+    rows = _printed(docs, shingle)
+    return rows.join(_components(rows, max_bits), "fp").select("doc_id", "text_hash", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -130,9 +139,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     rows that share the id, the one with the smallest text hash stays, and of
     repeated rows one.
     """
-    keep = near_duplicates(docs, shingle, max_bits).groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("k")
-    ).select(F.col("k.doc_id").alias("k_id"), F.col("k.text_hash").alias("k_hash"))
+    rows = _printed(docs, shingle)
+    # The best row of each fingerprint first: a large group of copies never meets in one task.
+    best = rows.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("k"))
+    keep = best.join(_components(rows, max_bits), "fp").groupBy("component").agg(F.min("k").alias("k"))
+    keep = keep.select(F.col("k.doc_id").alias("k_id"), F.col("k.text_hash").alias("k_hash"))
     text_hash = free_name(docs, "text_hash")
     kept = docs.withColumn(text_hash, F.xxhash64("text")).join(
         keep, F.col("doc_id").eqNullSafe(F.col("k_id")) & (F.col(text_hash) == F.col("k_hash")), "left_semi"
