@@ -168,10 +168,7 @@ def weekly_load_by_project(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_load_by_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned seconds per line of work, project priority and week."""
-    r = _run(spark, tables_dir)
-    return reports.weekly_load_by_priority(
-        reports.shares_with_priority(r.phase_week_shares, r.linked_phases)
-    )
+    return reports.weekly_load_by_priority(series.phase_week_shares(_run(spark, tables_dir).load_phases, "priority"))
 
 
 def monthly_load_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +210,7 @@ def unscheduled_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_phase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: phase counts, total estimate and span."""
     r = _run(spark, tables_dir)
-    return reports.project_phase_summary(r.projects, r.linked_phases)
+    return reports.project_phase_summary(r.projects, r.current_phases)
 
 
 def active_contracts_per_week(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,22 +1,25 @@
 """The fetched history of the task lists: versions, copies, late rows, plans as of a moment.
 
 Copies and refetches are collapsed by ``groupBy`` (map-side combined) before
-any per-task window, so a window partition holds one task's distinct versions.
+versions are compared, so a window partition holds one task's distinct versions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadgrid.config import DEFAULT, PlanningConfig
 from loadgrid.functions.custom_fields import custom_field, number_value, option_label
 from loadgrid.functions.dates import exclusive_end
 from loadgrid.functions.units import whole_hour_seconds_from_hours
+from loadgrid.operators.joins import join_dimension
 from loadgrid.operators.versions import VERSION, distinct_versions, version_summary, with_previous, with_version
-from loadgrid.plans.tables import FIELDS
+from loadgrid.operators.weeks import spread_sum, week_calendar
+from loadgrid.plans.series import dated
+from loadgrid.plans.tables import FIELDS, PHASE_LOAD_COLUMNS, decode_phases, decode_projects
 from loadgrid.sources.task_tables import LISTS, TaskLists
 
 
@@ -100,14 +103,17 @@ def late_arrivals(lists: TaskLists) -> DataFrame:
     """Rows fetched after a newer version of the same task had already been fetched."""
     out = None
     for name in LISTS:
-        rows = (
-            with_version(lists.get(name))
-            .select("id", VERSION, "fetched_at")
-            .distinct()
-            .withColumn("_t", F.unix_micros("fetched_at"))
+        rows = with_version(lists.get(name)).select("id", VERSION, "fetched_at").distinct()
+        # A task's versions are few, however often each was fetched.
+        versions = (
+            rows.where(F.col(VERSION).isNotNull()).groupBy("id", VERSION).agg(F.min("fetched_at").alias("first"))
+            .groupBy("id").agg(F.collect_list(F.struct(VERSION, "first")).alias("versions"))
+            .where(F.size("versions") > 1)
+        )
+        earlier = F.filter("versions", lambda v: v["first"] < F.col("fetched_at"))
+        rows = join_dimension(rows, versions, "id", "id").withColumn(
+            "newer_date_updated", F.array_max(F.transform(earlier, lambda v: v[VERSION]))
         )
-        earlier = Window.partitionBy("id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-        rows = rows.withColumn("newer_date_updated", F.max(VERSION).over(earlier))
         late = rows.where(F.col("newer_date_updated") > F.col(VERSION)).select(
             F.lit(name).alias("list"),
             "id",
@@ -123,11 +129,16 @@ def late_arrivals(lists: TaskLists) -> DataFrame:
 
 
 def duplicate_records(lists: TaskLists) -> DataFrame:
-    """Per list: rows, exact copies, refetched versions, versions and tasks."""
+    """Per list: rows, exact copies, refetched versions, versions and tasks.
+
+    Rows are compared by a 256-bit digest, so no long field is shuffled.
+    """
     out = None
     for name in LISTS:
         df = lists.get(name)
-        whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        keys = ["id", "date_updated", "fetched_at"]
+        rest = F.struct(*[c for c in df.columns if c not in keys])
+        whole = df.groupBy(*keys, F.sha2(F.to_json(rest), 256).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
         per_version = whole.groupBy("id", "date_updated").agg(
             F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
         )
@@ -170,18 +181,39 @@ def plan_drift(
     after: dt.datetime,
     config: PlanningConfig = DEFAULT,
 ) -> DataFrame:
-    """Change of the weekly planned load between two moments, per field and week."""
-    a = work_load_as_of(spark, lists, before, config).withColumnRenamed("load_s", "before_s")
-    b = work_load_as_of(spark, lists, after, config).withColumnRenamed("load_s", "after_s")
-    j = a.join(b, ["field", "week"], "full")
-    zero = F.lit(0).cast("bigint")
-    return j.select(
-        "field",
-        "week",
-        F.coalesce("before_s", zero).alias("before_s"),
-        F.coalesce("after_s", zero).alias("after_s"),
-        (F.coalesce("after_s", zero) - F.coalesce("before_s", zero)).alias("change_s"),
+    """Change of the weekly planned load between two moments, per field and week.
+
+    Each list is read once: a task's versions at both moments come from one
+    aggregation, and both loads from one weekly sum keyed by the moment.
+    """
+    seen = lists.fetched_before(max(before, after))
+    moments = {"before": before, "after": after}
+    projects = _versions_at(decode_projects(seen.projects, config.names), ["field"], moments)
+    phases = _versions_at(
+        decode_phases(seen.phases, config.names, config.truncate_hours), PHASE_LOAD_COLUMNS, moments
+    )
+    phases = phases.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("moment"), F.col(m).alias("phase")) for m in moments])).alias("at")
+    ).select("at.moment", "at.phase.*")
+    linked = join_dimension(phases, projects, "project_id", "id").select(
+        *phases.columns, F.when(F.col("moment") == "before", F.col("before.field")).otherwise(F.col("after.field")).alias("field")
     )
+    loads = spread_sum(dated(linked), "time_estimate_s", "load_s", ["moment", "field"])
+    idle = week_calendar(spark, config.calendar).select(F.lit(None).cast("string").alias("moment"), "field", "week", F.lit(0).cast("bigint").alias("load_s"))
+    load_at = lambda m: F.coalesce(F.sum(F.when(F.col("moment") == m, F.col("load_s"))), F.lit(0).cast("bigint"))
+    both = loads.select(*idle.columns).union(idle).groupBy("field", "week").agg(
+        load_at("before").alias("before_s"), load_at("after").alias("after_s")
+    )
+    return both.withColumn("change_s", F.col("after_s") - F.col("before_s"))
+
+
+def _versions_at(decoded: DataFrame, columns: list[str], moments: dict[str, dt.datetime]) -> DataFrame:
+    """Per id, a struct of ``columns`` for each moment: the version current then (null if none was fetched)."""
+    order = F.struct(F.col(VERSION), F.negative(F.unix_micros("fetched_at")))
+    return decoded.groupBy("id").agg(*[
+        F.max_by(F.struct(*columns), F.when(F.col("fetched_at") < F.lit(moment), order)).alias(name)
+        for name, moment in moments.items()
+    ])
 
 
 def utc(ts: str) -> dt.datetime:

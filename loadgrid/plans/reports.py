@@ -167,14 +167,14 @@ def unscheduled_estimates(linked: DataFrame) -> DataFrame:
     )
 
 
-def project_phase_summary(projects: DataFrame, linked: DataFrame) -> DataFrame:
+def project_phase_summary(projects: DataFrame, phases: DataFrame) -> DataFrame:
     """Per current project: phase counts, total estimate and the span they cover.
 
     Phases are aggregated per project first (map-side combined, so a project
     owning many phases is no hot spot), then joined to the projects.
     """
     both = F.col("start_date").isNotNull() & F.col("due_date").isNotNull()
-    per_project = linked.groupBy("project_id").agg(
+    per_project = phases.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("phases"),
         F.count(F.when(both, F.lit(1))).alias("dated"),
         F.count("time_estimate_s").alias("estimated"),
@@ -360,12 +360,6 @@ def overbooked_weeks(gap: DataFrame, period: Period = Period()) -> DataFrame:
     )
 
 
-def shares_with_priority(shares: DataFrame, linked: DataFrame) -> DataFrame:
-    """Share rows with their project's priority label."""
-    pr = linked.select("id", "priority")
-    return shares.join(pr, "id", "inner")
-
-
 def projects_without_phases(
     projects: DataFrame, phase_links: DataFrame
 ) -> DataFrame:

@@ -25,14 +25,14 @@ def dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("start_date").isNotNull() & F.col("due_date").isNotNull())
 
 
-def phase_week_shares(linked: DataFrame) -> DataFrame:
+def phase_week_shares(linked: DataFrame, *others: str) -> DataFrame:
     """One row per dated, linked phase and Monday it spans, with its share of the estimate."""
     rows = spread_total(
-        dated(linked).select("id", "project_id", "field", "start_date", "due_date", "time_estimate_s"),
+        dated(linked).select("id", "project_id", "field", *others, "start_date", "due_date", "time_estimate_s"),
         "time_estimate_s",
         "share_s",
     )
-    return rows.select("id", "project_id", "field", "week", "weeks", "share_s")
+    return rows.select("id", "project_id", "field", *others, "week", "weeks", "share_s")
 
 
 def work_load(shares: DataFrame, calendar_rows: DataFrame | None) -> DataFrame:

@@ -10,14 +10,14 @@ never see a half-written folder.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-COMMITS = "name STRING, attempt STRING, committed_at TIMESTAMP"
+COMMITS = "name STRING, attempt STRING, number BIGINT"
 
 
 def _root(root: str) -> str:
@@ -25,31 +25,43 @@ def _root(root: str) -> str:
 
 
 def commit_write(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as a new attempt of ``name`` under ``root`` and commit it; returns its path."""
-    attempt = uuid.uuid4().hex
+    """Write ``df`` as a new attempt of ``name`` under ``root`` and commit it; returns its path.
+
+    Attempts of a name are numbered as they are committed; the highest counts. One
+    writer at a time may commit a name.
+    """
+    spark, attempt = df.sparkSession, uuid.uuid4().hex
     path = f"{_root(root)}/{name}/attempt={attempt}"
     df.write.mode("errorifexists").parquet(path)
-    df.sparkSession.createDataFrame(
-        [(name, attempt, dt.datetime.now(dt.timezone.utc))], COMMITS
-    ).write.mode("append").parquet(f"{_root(root)}/_commits")
+    last = _latest(spark, root, name)
+    row = spark.range(0, 1, 1, 1).select(
+        F.lit(name).alias("name"), F.lit(attempt).alias("attempt"), F.lit(last[0].number + 1 if last else 1).cast("bigint").alias("number")
+    )
+    row.write.mode("append").parquet(f"{_root(root)}/_commits")
     return path
 
 
-def committed(spark: SparkSession, root: str) -> dict[str, str]:
-    """Name -> path of its latest committed attempt (one row per name; a short list)."""
+def _latest(spark: SparkSession, root: str, name: str | None = None) -> list[Row]:
+    """``name``, ``attempt`` and ``number`` of the last commit of each name, or of one."""
     try:
         log = spark.read.schema(COMMITS).parquet(f"{_root(root)}/_commits")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return {}
-    latest = log.groupBy("name").agg(F.max_by("attempt", "committed_at").alias("attempt"))
-    return {r.name: f"{_root(root)}/{r.name}/attempt={r.attempt}" for r in latest.collect()}
+        return []
+    if name is not None:
+        log = log.where(F.col("name") == name)
+    return log.groupBy("name").agg(F.max_by("attempt", "number").alias("attempt"), F.max("number").alias("number")).collect()
+
+
+def committed(spark: SparkSession, root: str, name: str | None = None) -> dict[str, str]:
+    """Name -> path of its latest committed attempt, for every name or only ``name``."""
+    return {r["name"]: f"{_root(root)}/{r['name']}/attempt={r.attempt}" for r in _latest(spark, root, name)}
 
 
 def read_committed(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """The latest committed attempt of ``name`` (None when never committed)."""
-    path = committed(spark, root).get(name)
+    path = committed(spark, root, name).get(name)
     if path is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -70,19 +82,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches with their ``batch`` number (empty when none yet)."""
-    paths = committed(spark, root)
-    parts = [
-        spark.read.schema(schema).parquet(p).withColumn("batch", F.lit(int(n.split("=")[1])))
-        for n, p in paths.items()
-        if n.startswith("batch=")
-    ]
-    if not parts:
-        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All committed batches with their ``batch`` number (empty when none yet), in one scan."""
+    paths = [p for n, p in committed(spark, root).items() if n.startswith("batch=")]
+    fields = [*schema.fields, T.StructField("batch", T.LongType())]
+    if not paths:
+        return spark.createDataFrame([], T.StructType(fields))
+    # The batch number is read from the folder names below the root.
+    found = spark.read.schema(T.StructType([*fields, T.StructField("attempt", T.StringType())]))
+    return found.option("basePath", _root(root)).parquet(*paths).drop("attempt")
 
 
 def latest_batch(spark: SparkSession, root: str) -> int | None:

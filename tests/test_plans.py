@@ -41,6 +41,13 @@ def test_as_of_filter_reaches_the_scan(spark, data_root):
 
 
 def test_positions_use_no_single_partition_window(spark, data_root):
-    plan = plan_text(jobs.phase_order_by_rank(spark, f"{data_root}/sf0.001"))
-    assert "rangepartitioning" in plan
+    positions = jobs.phase_order_by_rank(spark, f"{data_root}/sf0.001")
+    plan = plan_text(positions)
+    # the sorted rows were written by several tasks, and only their counts meet in one
+    assert len(positions.inputFiles()) > 1
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_drift_reads_each_list_once(spark, data_root):
+    plan = plan_text(jobs.plan_drift(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan parquet") == 2
