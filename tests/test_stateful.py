@@ -15,7 +15,7 @@ from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.series import in_period
 from loadgrid.plans.upsert import TaskStore, upsert_lists
 from loadgrid.sources.responses import read_task_responses
-from loadgrid.streaming import current, series
+from loadgrid.streaming import current, series, sinks
 from tests.fixtures import contract, golden_rows, lists_from_rows, ms, phase, project
 
 UTC = dt.timezone.utc
@@ -203,3 +203,15 @@ def test_rewrites_keep_earlier_attempts(spark, scratch):
     second = commit_write(spark.createDataFrame([(2,)], "x int"), scratch, "t")
     assert first != second and os.path.isdir(first) and os.path.isdir(second)
     assert [r.x for r in read_committed(spark, scratch, "t").collect()] == [2]
+
+
+def test_change_log_reads_the_last_commit_of_each_batch(spark, scratch):
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
+    schema = rows("a").schema
+    assert sinks.read_batches(spark, scratch, schema).count() == 0
+    sinks.write_batch(rows("a", "b"), scratch, 0)
+    sinks.write_batch(rows("c"), scratch, 12)
+    sinks.write_batch(rows("a", "d"), scratch, 0)
+    found = sinks.read_batches(spark, scratch, schema)
+    assert found.columns == ["id", "batch"]
+    assert sorted(map(tuple, found.collect())) == [("a", 0), ("c", 12), ("d", 0)]
