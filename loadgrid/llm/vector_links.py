@@ -1,10 +1,11 @@
-"""Near-duplicate vectors through spherical-cap filters with random product codes.
-
-A filter is a direction on the sphere; it holds the vectors whose projection on it
-exceeds a threshold, a cap. Directions are products of two small codebooks, one for
-each half of a vector's coordinates, so a vector finds all caps it lies in from the
-two lists of partial projections without trying every direction. Vectors that share
-a cap are compared exactly.
+"""Near-duplicate vectors through random directions.
+
+In each of several tables a vector goes into the bucket of the random direction that
+it is closest to, and vectors that share a bucket are compared exactly. The directions
+are spread evenly over the sphere and drawn anew for each table, so every pair at a
+given cosine has the same chance to meet in a table, however the data are spread. The
+number of tables follows from that chance and the wanted recall. Where comparing all
+vectors takes no more work than the tables, all are compared and no link is missed.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -22,46 +22,61 @@ from pyspark.sql import functions as F
 from loadgrid.llm.common import stored
 from loadgrid.llm.components import connected_components
 
-# Vectors that a cap should hold, if they were spread evenly, and caps that hold a vector.
-CAP_ROWS = 128
-CAPS = 24
-# Vectors of a cap that are compared at once; fuller caps are split into blocks.
+# Vectors that a bucket holds on average.
+BUCKET_ROWS = 256
+# Directions that a vector is tried against at once; more buckets combine several such choices.
+DIRECTIONS = 2048
+# Vectors of a bucket that are compared at once; fuller buckets are split into blocks.
 BLOCK = 512
 
 
-@lru_cache(maxsize=64)
-def codebooks(dims: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random rotation, and a codebook of ``size`` half directions for each half."""
-    rng = np.random.default_rng((seed, dims, size))
-    turn = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
-    half = (dims + 1) // 2
-    books = []
-    for n in (half, dims - half):
-        book = rng.normal(size=(size, n))
-        books.append(book / np.maximum(np.linalg.norm(book, axis=1, keepdims=True), 1e-300) * math.sqrt(n / dims))
-    return turn, *books
-
-
-def cap_design(rows: int) -> tuple[int, float]:
-    """Codebook size and threshold (in standard deviations of a projection) for so many vectors."""
-    share = min(0.02, CAP_ROWS / max(rows, 1))
-    return math.ceil(math.sqrt(CAPS / share)), NormalDist().inv_cdf(1 - share)
-
-
-def caps_of(unit: np.ndarray, size: int, threshold: float, seed: int) -> list[np.ndarray]:
-    """For each unit vector the ascending numbers of all caps that hold it."""
-    dims = unit.shape[1]
-    turn, left, right = codebooks(dims, size, seed)
-    x, half, least = unit @ turn, (dims + 1) // 2, threshold / math.sqrt(dims)
-    a, b = x[:, :half] @ left.T, x[:, half:] @ right.T
-    out = []
-    for p, q in zip(a, b):
-        order = np.argsort(-q)
-        n = np.searchsorted(-q[order], p - least, side="right")  # partners that reach the threshold
-        out.append(np.sort(np.concatenate([i * size + order[:k] for i, k in enumerate(n) if k] or [np.zeros(0, dtype=np.int64)])))
+def bucket_of(unit: np.ndarray, size: int, choices: int, rng: np.random.Generator) -> np.ndarray:
+    """The bucket of each unit vector: ``choices`` times the closest of ``size`` directions from ``rng``."""
+    out = np.zeros(len(unit), dtype=np.int64)
+    for _ in range(choices):
+        book = rng.normal(size=(unit.shape[1], size))
+        book /= np.linalg.norm(book, axis=0)
+        for at in range(0, len(unit), 1024):
+            part = slice(at, at + 1024)
+            out[part] = out[part] * size + (unit[part] @ book).argmax(axis=1)
     return out
 
 
+@lru_cache(maxsize=64)
+def meeting_chance(dims: int, size: int, choices: int, cosine: float) -> float:
+    """How often two vectors at ``cosine`` share a bucket of a table, from random pairs."""
+    rng, met = np.random.default_rng(0), []
+    for _ in range(32):
+        x, y = rng.normal(size=(2, 512, dims))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        y -= (x * y).sum(axis=1, keepdims=True) * x
+        y /= np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-300)
+        buckets = bucket_of(np.concatenate([x, cosine * x + math.sqrt(1 - cosine**2) * y]), size, choices, rng)
+        met.append((buckets[:512] == buckets[512:]).mean())
+    # Two standard errors less, so that chance in this estimate doesn't cost recall.
+    return float(np.mean(met) - 2 * np.std(met) / math.sqrt(len(met)))
+
+
+def table_design(rows: int, dims: int, cosine: float, recall: float) -> tuple[int, int, int]:
+    """Directions per choice, choices per table, and tables for so many vectors."""
+    if rows <= BLOCK:
+        return 1, 1, 1
+    buckets, choices = math.ceil(rows / BUCKET_ROWS), 1
+    while buckets > DIRECTIONS**choices:
+        choices += 1
+    size = max(2, math.ceil(buckets ** (1 / choices)))
+    chance = min(max(meeting_chance(dims, size, choices, cosine), 1e-6), 1 - 1e-6)
+    tables = math.ceil(math.log(1 - recall) / math.log(1 - chance)) if recall < 1 else math.inf
+    # Among all rows, a vector meets one block after another: no more work than so many tables.
+    return (size, choices, tables) if rows > BLOCK * tables else (1, 1, 1)
+
+
+def buckets_of(unit: np.ndarray, design: tuple[int, int, int], seed: int) -> np.ndarray:
+    """The bucket of each unit vector (row) in each table (column)."""
+    size, choices, tables = design
+    return np.stack([bucket_of(unit, size, choices, np.random.default_rng((seed, t))) for t in range(tables)], axis=1)
+
+
 def _local_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches through ``linked`` (a symmetric matrix)."""
     roots, top = ids.copy(), np.iinfo(np.int64).max
@@ -72,8 +87,8 @@ def _local_roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
         roots = lower
 
 
-def compare(block: pd.DataFrame, cap: int, cosine: float) -> pd.DataFrame:
-    """Links between a block pair's vectors that have ``cap`` as their first cap in common.
+def compare(block: pd.DataFrame, table: int, cosine: float) -> pd.DataFrame:
+    """Links between a block pair's vectors that share a bucket in ``table`` and in none before it.
 
     For each vector: its number of such links, counting copies, and the smallest
     id it reaches. ``side`` tells the two blocks apart; a block is also compared
@@ -89,17 +104,13 @@ def compare(block: pd.DataFrame, cap: int, cosine: float) -> pd.DataFrame:
     if not some.size:
         return pd.DataFrame({"vec_id": [], "n": [], "root": []})
     linked = linked[np.ix_(some, some)]
-    earlier = [c[: np.searchsorted(c, cap)] for c in block["caps"].iloc[some]]
-    if earlier and (names := np.unique(np.concatenate(earlier))).size:
-        has = np.zeros((len(some), names.size), dtype=np.float32)
-        for row, c in zip(has, earlier):
-            row[np.searchsorted(names, c)] = 1
-        linked &= has @ has.T == 0
+    for earlier in np.stack(block["buckets"].iloc[some].to_numpy())[:, :table].T:
+        linked &= earlier[:, None] != earlier
     found = pd.DataFrame({"vec_id": ids[some], "n": linked @ n[some], "root": _local_roots(linked, ids[some])})
     return found[found["n"] > 0]
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 0) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 0, recall: float = 0.999) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` for every row of ``vectors``.
 
     Links join rows whose ``embedding`` has a cosine of at least ``cosine``, in
@@ -108,8 +119,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 0) -> Data
     are compared once and counted as often as they occur. A row without an id has
     no component.
 
-    Nothing is emitted per pair: a task compares two blocks of a cap and returns
-    counts and reachable ids per vector. Caps that hold more than a block are
+    A link at exactly ``cosine`` is found with a probability of at least ``recall``,
+    closer ones with a higher one, and all links of small tables (see
+    :func:`table_design`). With a ``recall`` of 1 all vectors are compared at any size.
+
+    Nothing is emitted per pair: a task compares two blocks of a bucket and returns
+    counts and reachable ids per vector. Buckets that hold more than a block are
     split, so their work spreads over tasks.
     """
     rows = vectors.select(
@@ -124,7 +139,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 0) -> Data
         .withColumn("node", F.xxhash64("key")),
         "vectors",
     )
-    size, threshold = cap_design(single.count())
+    lengths = single.groupBy(F.size("key").alias("dims")).count().collect()
+    designs = {r["dims"]: table_design(r["count"], r["dims"], cosine, recall) for r in lengths}
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -134,27 +150,27 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 0) -> Data
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 yield pd.DataFrame({
                     "vec_id": part["node"], "copies": part["copies"], "dims": x.shape[1],
-                    "unit": list(x), "caps": caps_of(x, size, threshold, seed),
+                    "unit": list(x), "buckets": list(buckets_of(x, designs[x.shape[1]], seed)),
                 })
 
     held = single.select("node", "copies", "key").mapInPandas(
-        decode, "vec_id long, copies long, dims int, unit array<double>, caps array<long>"
+        decode, "vec_id long, copies long, dims int, unit array<double>, buckets array<long>"
     )
-    held = stored(held, "vector-caps")
-    inside = held.select("*", F.explode("caps").alias("cap"))
-    full = inside.groupBy("dims", "cap").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("m"))
-    inside = inside.join(full.where("m > 1"), ["dims", "cap"]).withColumn("own", F.expr("cast(pmod(xxhash64(vec_id, 7), blocks) as int)"))
-    # A vector meets every block of its cap, its own included.
+    held = stored(held, "vector-buckets")
+    inside = held.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    full = inside.groupBy("dims", "table", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("m"))
+    inside = inside.join(full.where("m > 1"), ["dims", "table", "bucket"]).withColumn("own", F.expr("cast(pmod(xxhash64(vec_id, 7), blocks) as int)"))
+    # A vector meets every block of its bucket, its own included.
     inside = inside.select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).select(
-        "dims", "cap", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        F.expr("cast(own > other as int)").alias("side"), "vec_id", "copies", "unit", "caps",
+        "dims", "table", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        F.expr("cast(own > other as int)").alias("side"), "vec_id", "copies", "unit", "buckets",
     )
 
     def compare_group(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         return compare(block, key[1], cosine)
 
     found = stored(
-        inside.groupBy("dims", "cap", "i", "j").applyInPandas(compare_group, "vec_id long, n long, root long"), "vector-links"
+        inside.groupBy("dims", "table", "bucket", "i", "j").applyInPandas(compare_group, "vec_id long, n long, root long"), "vector-links"
     )
     roots = connected_components(found.select("vec_id", "root").distinct())
     first = single.select("key", "node", "first", "copies")

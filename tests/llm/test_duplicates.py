@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -112,3 +113,20 @@ def test_vector_links_reach_recall(spark, monkeypatch, block):
     root = roots_of(got, links)
     assert sum(r.component_id == root[k] for k, r in got.items()) >= 0.97 * len(got)
     assert vector_links.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vector_links_reach_recall_in_a_large_table(spark, scratch):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    far = unit(rng.normal(size=(98_000, 64)))
+    side = rng.normal(size=(2000, 64))
+    side = unit(side - (side * far[:2000]).sum(axis=1, keepdims=True) * far[:2000])
+    x = np.concatenate([far, 0.901 * far[:2000] + (1 - 0.901**2) ** 0.5 * side])
+    asked = np.arange(98_000, 100_000)
+    links = np.concatenate([(x[part] @ x.T >= 0.9).sum(axis=1) - 1 for part in np.split(asked, 10)])
+    assert links.sum() >= 2000
+    pd.DataFrame({"vec_id": np.arange(len(x)), "embedding": list(x)}).to_parquet(f"{scratch}/vectors.parquet")
+    got = vector_links.link_vectors(spark.read.parquet(scratch)).where("vec_id >= 98000").orderBy("vec_id").toPandas()
+    assert (got["n_links"].to_numpy() <= links).all()
+    assert got["n_links"].sum() >= 0.995 * links.sum()
+    assert (got["component_id"] == got["vec_id"] - 98_000).mean() >= 0.995
