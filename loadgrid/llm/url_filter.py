@@ -60,15 +60,46 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(place, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))).otherwise(url)
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` segments carried out."""
+    step = lambda done, x: (
+        F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(x == ".", done).otherwise(F.concat(done, F.array(x)))
+    )
+    # A last segment of dots names a folder, which ends in a slash.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    return F.when(path.contains("/."), F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/")).otherwise(path)
+
+
+def resolved(link: Column, base: Column) -> Column:
+    """The url that ``link`` means on the page ``base``; null if it names no host."""
+    site = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_replace(path_of(base), "[^/]*$", "")
+    whole = (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path_of(base), link))
+        .when(link.startswith("#"), base)
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
+    )
+    start, rest = (lambda u, k=k: F.regexp_extract(u, r"(?s)^(.*?://[^/?#]*)[^?#]*(.*)$", k) for k in (1, 2))
+    tidy = lambda u: F.when(host_of(u) != "", F.concat(start(u), without_dots(path_of(u)), rest(u)))
+    # Within transform() the url is computed once, however often it is used.
+    return F.get(F.transform(F.array(whole), tidy), 0)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` between addresses from redirects and canonical links in ``pages.html``."""
     tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b[^>]*{mark}[^>]*>", 0)
     canonical = F.regexp_extract(tag("link", r"\brel\s*=\s*[\"']?canonical\b"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag("meta", r"\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-    links = pages.select("url", F.explode(F.array(canonical, refresh)).alias("to"), site.alias("site")).where("to != '' and url is not null")
-    whole = F.when(F.col("to").startswith("/"), F.concat("site", "to")).otherwise(F.col("to"))
-    return links.select(address(F.col("url")).alias("a"), address(whole).alias("b"))
+    root = F.regexp_extract(tag("base", r"\bhref\b"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    links = pages.select("url", root.alias("root"), F.explode(F.array(canonical, refresh)).alias("to")).where("to != '' and url is not null")
+    # Relative links start from the page's url, or from what its base element names.
+    base = F.when(F.col("root") != "", resolved(F.col("root"), F.col("url")))
+    links = links.select("url", "to", F.coalesce(base, "url").alias("base"))
+    links = links.select("url", resolved(F.col("to"), F.col("base")).alias("to")).where("to is not null")
+    return links.select(address(F.col("url")).alias("a"), address(F.col("to")).alias("b"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], links: DataFrame, default_allow: bool = True) -> DataFrame:

@@ -62,3 +62,34 @@ def test_url_verdicts(spark):
     got = url_filter.judge_urls(pages, RULES, url_filter.page_links(pages)).orderBy("page_id").collect()
     assert [(r.page_id, r.rule, r.verdict) for r in got] == [(r[0], r[3], r[4]) for r in rows]
     assert got[0].host == "a.example.net" and got[0].path == "/en/1" and got[8].host == got[8].path == "" and got[9].host == ""
+
+
+def test_links_are_resolved_against_the_page(spark):
+    cases = [
+        ("http://a.test/x/y?q=1", "index.html", "http://a.test/x/index.html"),
+        ("http://a.test", "index.html", "http://a.test/index.html"),
+        ("https://a.test/x/y", "//b.test/z", "https://b.test/z"),
+        ("http://a.test/x/y", "/z?k=1", "http://a.test/z?k=1"),
+        ("http://a.test/x/y?q=1", "?q=2", "http://a.test/x/y?q=2"),
+        ("http://a.test/x/y?q=1", "#top", "http://a.test/x/y?q=1"),
+        ("http://a.test/x/y/z", "../../../v/./w/..?k=../1", "http://a.test/v/?k=../1"),
+        ("http://a.test/x", "HTTP://b.test/y", "HTTP://b.test/y"),
+        ("http://a.test/x", "javascript:void(0)", None),
+        ("no scheme", "index.html", None),
+    ]
+    rows = spark.createDataFrame(cases, "url string, link string, want string")
+    got = rows.select("want", url_filter.resolved(F.col("link"), F.col("url")).alias("got")).collect()
+    assert [r.got for r in got] == [r.want for r in got]
+
+
+def test_relative_links_stay_on_their_site(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://b.org/fr/1", link.format("index.html"), "allow"),
+        (2, "http://shop.test/1", link.format("index.html"), "block"),
+        (3, "http://shop.test/2", link.format("//b.org/fr/7"), "allow"),
+        (4, "http://shop.test/3", '<base href="http://b.org/fr/">' + link.format("8"), "allow"),
+    ]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    got = url_filter.judge_urls(pages, RULES, url_filter.page_links(pages), default_allow=False).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == [r[3] for r in rows]
