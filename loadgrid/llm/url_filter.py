@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadgrid.llm.common import stored
 from loadgrid.llm.components import connected_components
 
 # Query parameters that name a visitor's source, not a page.
@@ -89,7 +90,7 @@ def resolved(link: Column, base: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` between addresses from redirects and canonical links in ``pages.html``."""
+    """Pairs ``(a, b)`` of urls that redirects and canonical links in ``pages.html`` connect."""
     tag = lambda name, mark: F.regexp_extract("html", rf"(?is)<{name}\b[^>]*{mark}[^>]*>", 0)
     canonical = F.regexp_extract(tag("link", r"\brel\s*=\s*[\"']?canonical\b"), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag("meta", r"\bhttp-equiv\s*=\s*[\"']?refresh\b"), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
@@ -98,27 +99,28 @@ def page_links(pages: DataFrame) -> DataFrame:
     # Relative links start from the page's url, or from what its base element names.
     base = F.when(F.col("root") != "", resolved(F.col("root"), F.col("url")))
     links = links.select("url", "to", F.coalesce(base, "url").alias("base"))
-    links = links.select("url", resolved(F.col("to"), F.col("base")).alias("to")).where("to is not null")
-    return links.select(address(F.col("url")).alias("a"), address(F.col("to")).alias("b"))
+    return links.select(F.col("url").alias("a"), resolved(F.col("to"), F.col("base")).alias("b")).where("b is not null")
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], links: DataFrame, default_allow: bool = True) -> DataFrame:
     """``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages``.
 
-    ``links`` has pairs of addresses that lead to the same page (see
-    :func:`address`). The longest fitting rule decides. Without one, a page is
-    allowed if its group has an allowed address, else blocked if it has a blocked
-    one, else ``default_allow`` holds. Linked addresses count also where no row of
-    ``pages`` has them. A null url has no rule and no group.
+    ``links`` has pairs ``(a, b)`` of urls that lead to the same page. The longest
+    fitting rule decides. Without one, a page is allowed if its group has an allowed
+    url, else blocked if it has a blocked one, else ``default_allow`` holds. Linked
+    urls count also where no row of ``pages`` has them; rules are tried on them as
+    written, since an :func:`address` lacks the last slash. A null url has no rule
+    and no group.
     """
     words = lambda allow: F.when(allow, F.lit("allow")).otherwise(F.lit("block"))
     url = F.col("url")
     out = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("at"))
     out = out.withColumn("fits", fitting_rule(F.col("host"), F.col("path"), rules))
-    roots = connected_components(links)
+    links = stored(links.select("a", "b"), "page-links")
+    roots = connected_components(links.select(address(F.col("a")), address(F.col("b"))).toDF("a", "b"))
     groups = roots.union(roots.select("root", "root").distinct()).toDF("at", "group")
-    linked = F.concat(F.lit("http://"), F.col("at"))
-    own = groups.select("at", fitting_rule(host_of(linked), path_of(linked), rules)["allow"].alias("allow"))
+    linked = links.select(F.explode(F.array("a", "b")).alias("url"))
+    own = linked.select(address(url).alias("at"), fitting_rule(host_of(url), path_of(url), rules)["allow"].alias("allow"))
     decided = own.union(out.select("at", "fits.allow")).where("allow is not null").groupBy("at").agg(F.max("allow").alias("allow"))
     by_group = groups.join(decided, "at").groupBy("group").agg(F.max("allow").alias("group_allow"))
     by_address = decided.join(groups, "at", "left_anti").union(groups.join(by_group, "group").select("at", "group_allow"))

@@ -93,3 +93,16 @@ def test_relative_links_stay_on_their_site(spark):
     pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
     got = url_filter.judge_urls(pages, RULES, url_filter.page_links(pages), default_allow=False).orderBy("page_id").collect()
     assert [r.verdict for r in got] == [r[3] for r in rows]
+
+
+def test_rules_fit_link_targets_that_end_in_a_slash(spark):
+    link = '<link rel="canonical" href="{}">'
+    rows = [
+        (1, "http://shop.test/1", link.format("http://spam.net/"), "block"),
+        (2, "http://shop.test/2", link.format("http://example.com/de/"), "block"),
+        (3, "http://example.com/de", link.format("/de/"), "block"),
+        (4, "http://shop.test/4", link.format("http://example.com/en/"), "allow"),
+    ]
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")
+    got = url_filter.judge_urls(pages, RULES, url_filter.page_links(pages)).orderBy("page_id").collect()
+    assert [r.verdict for r in got] == [r[3] for r in rows]
