@@ -11,10 +11,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadgrid.llm.common import hashed_sample
+from loadgrid.llm.common import hash_share
 
 UNKNOWN = "und"
 BATCH = 1024  # windows that are read side by side
@@ -167,20 +167,38 @@ class ByteGRU:
         return np.add.reduceat(sums, ends - windows, axis=0) / sizes[:, None]
 
 
+def rows_per_language(counts: list[int], max_rows: int) -> int:
+    """The most rows that each language may give, so that all together give ``max_rows`` where they can."""
+    left, most = max_rows, 1
+    for i, n in enumerate(sorted(counts)):
+        most = max(left // (len(counts) - i), 1)
+        left -= min(n, most)
+    return most
+
+
 def train(sample: DataFrame, max_rows: int = 3000, excerpt: int = 1000, **network) -> ByteGRU | None:
     """Fit a network on at most ``max_rows`` rows of ``sample`` (``doc_id``, ``text``, ``lang``).
 
-    The rows with the smallest hashes are taken, and of each a passage of up
-    to ``excerpt`` characters from the middle. Rows with a null are left out;
-    without any row there is no network (``None``).
+    Languages share these rows evenly, as far as they have so many, and each has one
+    at least, even if that makes more than ``max_rows``. The rows with the smallest
+    hashes are taken, and of each a passage of up to ``excerpt`` characters from the
+    middle. Rows with a null or without a letter are left out; without any row there
+    is no network (``None``).
     """
     given = sample.where(r"text is not null and lang is not null and text rlike '\\p{L}'").select("doc_id", "lang", "text")
     middle = F.greatest(F.lit(1), ((F.length("text") - excerpt) / 2).cast("int"))
-    rows = hashed_sample(given, max_rows, sample.count(), "doc_id", "text", "lang").select(
+    counts = given.groupBy("lang").count().collect()
+    if not counts:
+        return None
+    most = rows_per_language([r["count"] for r in counts], max_rows)
+    hashed = F.xxhash64("doc_id", "text", "lang")
+    # Twice as many as needed pass this filter, so that the window sees few rows at any scale.
+    shares = sample.sparkSession.createDataFrame([(r["lang"], (2 * most + 100) / r["count"]) for r in counts], "lang string, share double")
+    few = given.withColumn("hash", hashed).join(F.broadcast(shares), "lang").where(hash_share(F.col("hash")) <= F.col("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id", "text"))
+    rows = few.withColumn("place", place).where(F.col("place") <= most).orderBy("hash", "doc_id", "text", "lang").select(
         "lang", F.substr("text", middle, F.lit(excerpt)).alias("text")
     ).collect()
-    if not rows:
-        return None
     net = ByteGRU(sorted({r.lang for r in rows}), **network)
     return net.fit([r.text.encode() for r in rows], [r.lang for r in rows])
 

@@ -39,6 +39,15 @@ def test_texts_without_letters(spark):
     assert language.train(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
+def test_training_rows_of_sparse_and_rare_languages(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language.ByteGRU, "fit", lambda net, texts, labels: seen.extend(labels) or net)
+    lang = F.expr("case when id = 7 then 'fi' when id % 100 = 0 then 'en' when id % 100 = 1 then 'fr' end")
+    rows = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), lang.alias("lang"))
+    assert language.train(rows, max_rows=1001).labels == ["en", "fi", "fr"]
+    assert [seen.count(k) for k in ("en", "fi", "fr")] == [500, 1, 500]
+
+
 RULES = [UrlRule("net", "/", False), UrlRule("example.net", "/en/", True), UrlRule("example.com", "/de/", False), UrlRule("org", "/fr/", True)]
 
 
