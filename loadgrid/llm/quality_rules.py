@@ -40,10 +40,6 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"{SPACE}+"), "")
 
 
-# A window's sort key: 40 bits of its hash above 24 bits of its position.
-POSITION = (1 << 24) - 1
-
-
 def _window_hashes(ws: Column) -> Column:
     """A hash of every window of three words."""
     return F.transform(
@@ -53,25 +49,18 @@ def _window_hashes(ws: Column) -> Column:
 
 
 def _by_hash(hashes: Column) -> Column:
-    return F.sort_array(F.transform(
-        hashes, lambda h, i: h.bitwiseAND(F.lit(~POSITION)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(POSITION)))
-    ))
+    """Hashes with their positions, equal ones side by side."""
+    return F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
 
 
-def _recurring(ordered: Column, hashes: Column) -> Column:
-    """Positions of the windows that the text has more than once, ascending.
-
-    Sorting has brought equal windows together; neighbours count as equal if
-    their whole hashes agree.
-    """
-    place = lambda k: k.bitwiseAND(F.lit(POSITION)).cast("int")
-    whole = lambda k: F.get(hashes, place(k))
+def _recurring(ordered: Column) -> Column:
+    """Positions of the windows that the text has more than once, ascending."""
     again = F.filter(
         ordered,
-        lambda k, i: (whole(k) == whole(F.get(ordered, i + 1)))
-        | F.when(i > 0, whole(k) == whole(F.get(ordered, i - 1))),
+        lambda k, i: (k["hash"] == F.get(ordered, i + 1)["hash"])
+        | F.when(i > 0, k["hash"] == F.get(ordered, i - 1)["hash"]),
     )
-    return F.sort_array(F.transform(again, place))
+    return F.sort_array(F.transform(again, lambda k: k["place"]))
 
 
 def _words_covered(starts: Column) -> Column:
@@ -95,7 +84,7 @@ def document_measures(docs: DataFrame, text: str = "text", rules: LineRules = Li
     out = out.withColumn(name["_words"], words(c["_t"]))
     out = out.withColumn(name["_hashes"], _window_hashes(c["_words"]))
     out = out.withColumn(name["_sorted"], _by_hash(c["_hashes"]))
-    out = out.withColumn(name["_again"], _recurring(c["_sorted"], c["_hashes"]))
+    out = out.withColumn(name["_again"], _recurring(c["_sorted"]))
     lines = F.filter(F.split(c["_t"], "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     out = out.withColumn(name["_lines"], lines)
     out = out.withColumn(name["_good"], F.filter(c["_lines"], lambda x: line_passes(x, rules)))

@@ -32,6 +32,12 @@ def test_measures_equal_plain_python(spark):
         assert not (r.kept and r.base_failed)
 
 
+def test_repeats_are_found_between_windows_of_similar_hashes(spark):
+    # The hashes of "p q 348954" and "p q 1546136" differ in their last 24 bits only.
+    docs = spark.createDataFrame([("p q 348954 p q 1546136 p q 348954",)], "text string")
+    assert quality_rules.document_measures(docs).first().measures.n_repeat_words == 6
+
+
 def test_menus_go_and_prose_stays(spark):
     rows = documents()
     kept = quality_rules.clean_documents(spark.createDataFrame(rows, DOCS)).collect()
