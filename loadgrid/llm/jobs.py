@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadgrid.llm import language, mixing, packing, quality_rules, secret_scan, sharding, simhash, token_files, url_filter, vector_links
+from loadgrid.llm import (
+    contamination, importance, language, mixing, packing, periodic_runs, quality_rules, secret_scan, sharding, simhash, token_files,
+    url_filter, vector_links,
+)
 from loadgrid.llm.common import new_folder, read_table, stored
 
 # Shares of the training mixture; sources that aren't named share the rest.
@@ -111,3 +114,37 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_text(F.col("known")), 256).alias("base_sha256"),
         secret_scan.span_text(F.col("spans")).alias("spans"),
     )
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the longer documents, drawn for their likeness to the benchmark texts."""
+    docs, target = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    rows = importance.draw_by_importance(docs.select("doc_id", "text"), target, percent=25, columns=["doc_id"])
+    return rows.select("doc_id", "draw.*")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: how many, the longest, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    rows = found.withColumn("longest", longest)
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"longest.{c}").alias(c) for c in ("start", "length", "period")],
+        F.floor(F.lit(1000) * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document belong to benchmark passages, and from which items."""
+    docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    found = contamination.find_contamination(docs.select("doc_id", "text"), benchmark).select("doc_id", "found.*")
+    covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    rows = found.withColumn("n_hit", covered)
+    return rows.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
