@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ PAGE_IDS = 1 << 18
 PAGE = (
     "file long, page long, first long, n_ids long, words binary, blocks binary, doc_ids array<long>, doc_ends array<long>"
 )
+PAGE_SCHEMA = pa.schema(
+    [(n, pa.int64()) for n in ("file", "page", "first", "n_ids")]
+    + [("words", pa.binary()), ("blocks", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64()))]
+)
 
 
 def pack_words(ids: np.ndarray) -> np.ndarray:
@@ -66,11 +71,14 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
         at += step[at]
     starts = np.array(starts)
     chosen = selector[starts]
-    words = chosen.astype(np.uint64) << np.uint64(60)
+    words = np.empty(len(starts), dtype=np.uint64)
     for s in np.unique(chosen):
-        mine = chosen == s
+        mine = np.flatnonzero(chosen == s)
+        own = starts[mine]
+        word = np.full(len(mine), int(s) << 60, dtype=np.uint64)
         for k in range(COUNTS[s]):
-            words[mine] |= ids[starts[mine] + k] << np.uint64(k * WIDTHS[s])
+            word |= ids[own + k] << np.uint64(k * WIDTHS[s])
+        words[mine] = word
     return words.astype("<u8")
 
 
@@ -120,23 +128,23 @@ def write_token_files(
     ``first`` says how many ids of the file come before a page.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, file = word_encoder(tokenizer, leading_space), TaskContext.get().partitionId()
-        page, first, waiting, n = 0, 0, [], 0
+        end, page, first, waiting, n = np.array([end_id], dtype=encoder.dtype), 0, 0, [], 0
+        batch_of = lambda *row: pa.RecordBatch.from_pylist([_page(*row)], schema=PAGE_SCHEMA)
         for batch in batches:
-            keys = [None if k is None or k != k else int(k) for k in batch["doc_id"].astype(object)]
-            for doc, ids in zip(keys, encoder.encode(batch["text"].tolist()), strict=True):
-                waiting.append((doc, np.append(ids, ids.dtype.type(end_id))))
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                waiting.append((doc, np.concatenate([ids, end])))
                 n += len(ids) + 1
                 if n >= PAGE_IDS:
-                    yield pd.DataFrame([_page(file, page, first, waiting)])
+                    yield batch_of(file, page, first, waiting)
                     page, first, waiting, n = page + 1, first + n, [], 0
         if waiting:
-            yield pd.DataFrame([_page(file, page, first, waiting)])
+            yield batch_of(file, page, first, waiting)
 
     keys = ["doc_id", F.xxhash64("text")]
     rows = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(encode, PAGE).write.parquet(path)
+    rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(encode, PAGE).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
