@@ -38,11 +38,14 @@ def exclusive_end(text: Column) -> Column:
     return F.date_add(utc_day(epoch_ms(text)), 1)
 
 
+def utc_day_of_instant(ts: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def utc_month_of_instant(ts: Column) -> Column:
     """First day of the UTC month of a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(ts)
-    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
-    return F.trunc(day, "month")
+    return F.trunc(utc_day_of_instant(ts), "month")
 
 
 def first_monday(start: Column) -> Column:

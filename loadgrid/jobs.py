@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgrid.config import DEFAULT
-from loadgrid.session import work_dir
-from loadgrid.plans import history, profiling, rejections, reports, roadmap, series
+from loadgrid.session import new_folder, work_dir
+from loadgrid.plans import delivery, history, moments, profiling, rejections, reports, roadmap, series
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.tables import order_phases
 from loadgrid.sources.task_tables import read_task_lists
@@ -316,6 +316,36 @@ def plan_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def task_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each list's history table; returns when every version was in force."""
+    return moments.task_validity_periods(spark, read_task_lists(spark, tables_dir), new_folder(spark, "task-history"))
+
+
+def plan_accuracy_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly load as planned 0, 4, 13 and 26 weeks ahead, against the final one."""
+    return moments.plan_accuracy_by_lead(spark, read_task_lists(spark, tables_dir))
+
+
+def plan_drift_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the weekly planned load changed from 2024-07-01 to 2025-01-01."""
+    lists = read_task_lists(spark, tables_dir)
+    return moments.plan_drift_causes(lists, history.utc("2024-07-01 00:00"), history.utc("2025-01-01 00:00"))
+
+
+# Forecasts --------------------------------------------------------------------
+
+def delivery_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each phase is finished if contracted hours are served in roadmap order."""
+    run = _run(spark, tables_dir)
+    return delivery.delivery_forecast(run.load_phases, run.work_capacity)
+
+
+def capacity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly capacity from contracts signed but not yet started at 2025-01-01 00:00 UTC."""
+    lists = read_task_lists(spark, tables_dir)
+    return delivery.capacity_forecast(spark, lists.contracts, history.utc("2025-01-01 00:00"))
+
+
 # Profiles -------------------------------------------------------------------
 
 def custom_field_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,28 @@ def with_previous(
     return out
 
 
+def validity_periods(df: DataFrame, key: str = "id", columns: Sequence[str] | None = None) -> DataFrame:
+    """Every version that was ever in force, with ``columns`` and its period.
+
+    At any moment the greatest version fetched so far is in force. A version's
+    period runs from ``valid_from``, its first fetch, to ``valid_to``, the first fetch
+    of a greater one (null while there is none). The periods of a key leave no gap.
+    ``df`` must carry :data:`VERSION` and ``fetched_at``; ``columns`` (all others by
+    default) come from the version's earliest row.
+    """
+    from pyspark.sql import Window
+
+    if columns is None:
+        columns = [c for c in df.columns if c not in (key, VERSION, "fetched_at")]
+    versions = distinct_versions(df, key, ["fetched_at", *columns])
+    arrival = Window.partitionBy(key).orderBy("fetched_at", F.col(VERSION).desc())
+    newest = F.max(VERSION).over(arrival.rowsBetween(Window.unboundedPreceding, -1))
+    in_force = versions.withColumn("_newest", newest).where(F.col("_newest").isNull() | (F.col(VERSION) > F.col("_newest")))
+    return in_force.select(
+        key, VERSION, *columns, F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(arrival).alias("valid_to")
+    )
+
+
 def version_summary(df: DataFrame, key: str = "id") -> DataFrame:
     """Per key: current version, first fetch of it, number of versions and of rows.
 

@@ -71,7 +71,7 @@ def week_calendar(spark: SparkSession, calendar: Calendar, field="field", week="
     fields = F.array(*[F.lit(f) for f in calendar.fields]) if calendar.fields else F.array().cast("array<string>")
     return (
         spark.range(1)
-        .select(F.explode(fields).alias(field), F.explode(F.sequence(F.lit(0), n - 1)).alias("_i"))
+        .select(F.explode(fields).alias(field), F.explode(F.when(n > 0, F.sequence(F.lit(0), n - 1))).alias("_i"))
         .select(field, F.date_add(m0, F.col("_i") * 7).alias(week))
     )
 

@@ -18,7 +18,7 @@ from loadgrid.functions.units import whole_hour_seconds_from_hours
 from loadgrid.operators.joins import join_dimension
 from loadgrid.operators.versions import VERSION, distinct_versions, version_summary, with_previous, with_version
 from loadgrid.operators.weeks import spread_sum, week_calendar
-from loadgrid.plans.series import dated
+from loadgrid.plans.series import WORK_LOAD_SQL, dated
 from loadgrid.plans.tables import FIELDS, PHASE_LOAD_COLUMNS, decode_phases, decode_projects
 from loadgrid.sources.task_tables import LISTS, TaskLists
 
@@ -188,8 +188,8 @@ def plan_drift(
     """
     seen = lists.fetched_before(max(before, after))
     moments = {"before": before, "after": after}
-    projects = _versions_at(decode_projects(seen.projects, config.names), ["field"], moments)
-    phases = _versions_at(
+    projects = versions_at(decode_projects(seen.projects, config.names), ["field"], moments)
+    phases = versions_at(
         decode_phases(seen.phases, config.names, config.truncate_hours), PHASE_LOAD_COLUMNS, moments
     )
     phases = phases.select(
@@ -207,7 +207,7 @@ def plan_drift(
     return both.withColumn("change_s", F.col("after_s") - F.col("before_s"))
 
 
-def _versions_at(decoded: DataFrame, columns: list[str], moments: dict[str, dt.datetime]) -> DataFrame:
+def versions_at(decoded: DataFrame, columns: list[str], moments: dict[str, dt.datetime]) -> DataFrame:
     """Per id, a struct of ``columns`` for each moment: the version current then (null if none was fetched)."""
     order = F.struct(F.col(VERSION), F.negative(F.unix_micros("fetched_at")))
     return decoded.groupBy("id").agg(*[
@@ -298,21 +298,17 @@ SELECT id, date_updated, prev_field AS from_field, field AS to_field
 FROM h WHERE version > 1 AND field IS DISTINCT FROM prev_field"""
 
 
-def _as_of_sql(moment: str) -> str:
-    from loadgrid.plans.series import WORK_LOAD_SQL
-
-    sql = WORK_LOAD_SQL
+def as_of_sql(sql: str, moment: str) -> str:
+    """``sql`` over the task lists as they had been fetched before ``moment``."""
     for t in ("project_tasks", "phase_tasks", "contract_tasks"):
-        sql = sql.replace(
-            f"FROM {t}", f"FROM (SELECT * FROM {t} WHERE fetched_at < TIMESTAMPTZ '{moment}')"
-        )
+        sql = sql.replace(f"FROM {t}", f"FROM (SELECT * FROM {t} WHERE fetched_at < TIMESTAMPTZ '{moment}')")
     return sql
 
 
-WORK_LOAD_AS_OF_SQL = _as_of_sql("2025-01-01 00:00:00+00")
+WORK_LOAD_AS_OF_SQL = as_of_sql(WORK_LOAD_SQL, "2025-01-01 00:00:00+00")
 PLAN_DRIFT_SQL = f"""
 SELECT coalesce(a.field, b.field) AS field, coalesce(a.week, b.week) AS week,
        coalesce(a.load_s, 0) AS before_s, coalesce(b.load_s, 0) AS after_s,
        coalesce(b.load_s, 0) - coalesce(a.load_s, 0) AS change_s
-FROM ({_as_of_sql("2024-07-01 00:00:00+00")}) a
-FULL JOIN ({_as_of_sql("2025-01-01 00:00:00+00")}) b ON a.field = b.field AND a.week = b.week"""
+FROM ({as_of_sql(WORK_LOAD_SQL, "2024-07-01 00:00:00+00")}) a
+FULL JOIN ({as_of_sql(WORK_LOAD_SQL, "2025-01-01 00:00:00+00")}) b ON a.field = b.field AND a.week = b.week"""

@@ -3,7 +3,7 @@
 import pytest
 
 from loadgrid import jobs
-from loadgrid.plans import history, profiling, refresh, rejections, reports, roadmap, series, tables, upsert
+from loadgrid.plans import delivery, history, moments, profiling, refresh, rejections, reports, roadmap, series, tables, upsert
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -58,6 +58,9 @@ CASES = [
     (jobs.project_field_changes, history.PROJECT_FIELD_CHANGES_SQL),
     (jobs.work_load_as_of, history.WORK_LOAD_AS_OF_SQL),
     (jobs.plan_drift, history.PLAN_DRIFT_SQL),
+    (jobs.task_validity_periods, moments.TASK_VALIDITY_PERIODS_SQL),
+    (jobs.plan_drift_causes, moments.PLAN_DRIFT_CAUSES_SQL),
+    (jobs.capacity_forecast, delivery.CAPACITY_FORECAST_SQL),
     (jobs.custom_field_lookup, profiling.CUSTOM_FIELD_LOOKUP_SQL),
     (jobs.custom_field_profile, profiling.CUSTOM_FIELD_PROFILE_SQL),
     (jobs.field_option_sets, profiling.FIELD_OPTION_SETS_SQL),
