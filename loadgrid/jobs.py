@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadgrid.config import DEFAULT
 from loadgrid.session import new_folder, work_dir
-from loadgrid.plans import delivery, history, moments, profiling, rejections, reports, roadmap, series
+from loadgrid.plans import dashboard, delivery, history, moments, profiling, rejections, reports, roadmap, series
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.tables import order_phases
 from loadgrid.sources.task_tables import read_task_lists
@@ -406,3 +406,8 @@ def planning_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(
         spark, read_task_lists(spark, tables_dir), work_dir(spark, "planning"), tables_dir, DEFAULT
     )
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the dashboard's reports; returns how many rows readers find and how many differ."""
+    return dashboard.publish_dashboard(spark, read_task_lists(spark, tables_dir), work_dir(spark, "dashboard"))

@@ -2,8 +2,8 @@
 
 The typed tables are written first and everything else is built from what was
 written, so each task list is read and decoded once. Every run has a folder of
-its own, ``runs/<id>/``; only when all its tables are committed does ``current``
-(a one-row table naming the run) move to it. Readers resolve ``current``, so they
+its own, ``runs/<id>/``; only when all its tables are written does ``current``
+(a small file naming the run) move to it. Readers resolve ``current``, so they
 see one whole run, also while another is being written or after it has stopped.
 """
 
@@ -18,8 +18,8 @@ from loadgrid.config import DEFAULT, PlanningConfig
 from loadgrid.plans import rejections, roadmap, series
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.tables import order_phases
+from loadgrid.sources.reports import point_to, target_of
 from loadgrid.sources.task_tables import TaskLists
-from loadgrid.streaming.sinks import commit_write, read_committed
 
 # What a run publishes.
 OUTPUTS = (
@@ -35,15 +35,16 @@ def run_id(source: str, config: PlanningConfig) -> str:
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Output ``name`` of the run ``current`` points at."""
-    root = root.rstrip("/")
-    pointer = read_committed(spark, root, "current")
-    if pointer is None:
+    run = target_of(spark, f"{root.rstrip('/')}/current")
+    if run is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    run = pointer.first().run
-    df = read_committed(spark, f"{root}/runs/{run}", name)
-    if df is None:
-        raise FileNotFoundError(f"{name} is not part of run {run}")
-    return df
+    return spark.read.parquet(f"{root.rstrip('/')}/runs/{run}/{name}")
+
+
+def write_output(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` to ``folder/name``; returns what was written."""
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
 def planning_refresh(
@@ -59,7 +60,7 @@ def planning_refresh(
     name = f"{run_id(source, config)}-{uuid.uuid4().hex}"
 
     def written(output: str, df: DataFrame) -> DataFrame:
-        return spark.read.schema(df.schema).parquet(commit_write(df, f"{root}/runs/{name}", output))
+        return write_output(df, f"{root}/runs/{name}", output)
 
     run = PlanningRun(spark, lists, config)
     run.projects = written("projects", run.projects)
@@ -72,7 +73,7 @@ def planning_refresh(
     written("timeline", roadmap.roadmap_timeline(run.linked_phases))
     written("field_peaks", run.field_peaks)
     written("rejected_tasks", rejections.rejected_tasks(rejections.rejection_rows(lists, names=config.names)))
-    commit_write(spark.createDataFrame([(name,)], "run STRING").coalesce(1), root, "current")
+    point_to(spark, f"{root}/current", name)
     return series.in_period(run.load_vs_capacity, config.period)
 
 

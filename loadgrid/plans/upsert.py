@@ -5,16 +5,13 @@ oldest first). A row replaces the stored record of its id only when its
 ``date_updated`` is greater, so late rows and repeats never overwrite and
 applying a batch twice changes nothing.
 
-Layout under the store root:
-  versions/<batch>/attempt=<id>/   the whole store after that batch, written once
-  versions/_commits/                 one row appended per committed version
-A batch is named after its place in the order of application, its month and a
-digest of its rows. It counts as applied once its version is committed; a month
-whose rows have changed since, because late rows arrived or an older month was
-filled in, has a new digest and is merged again. A stopped run resumes
-after the last committed batch; a batch written but not committed is written
-again as a new attempt, and nothing is ever deleted. Each version is read back
-from storage, so lineage never grows across batches.
+The store is a log: each batch adds the newest record of every task it holds, and
+reading takes the newest of all. So no batch rewrites what earlier ones stored, and
+one that was stopped halfway can simply be added again. Names of applied batches stand
+in one small file that is replaced after each batch; a stopped run resumes after the
+last. A batch is named after its place in the order of application, its month and a digest of its
+rows: a month whose rows have changed since, because late rows arrived or an older
+month was filled in, has a new digest and is added again.
 """
 
 from __future__ import annotations
@@ -23,11 +20,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from loadgrid import schemas
 from loadgrid.functions.dates import utc_month_of_instant
 from loadgrid.operators.versions import VERSION, latest_versions, with_version
 from loadgrid.sources.task_tables import LISTS, TaskLists
-from loadgrid.streaming.sinks import commit_write, committed, read_committed
+from loadgrid.sources.reports import point_to, target_of
+from loadgrid.streaming.sinks import append_batch, read_log
+
 
 def month_batches(df: DataFrame, keys: list[str]) -> list[tuple[dt.date, str]]:
     """The UTC months of ``fetched_at`` in ``df``, oldest first, each with a digest of its rows."""
@@ -47,27 +48,26 @@ class TaskStore:
 
     def applied(self) -> list[str]:
         """Names of the batches already applied, in order: ``<number>_<month>_<digest>``."""
-        return sorted(committed(self.spark, f"{self.root}/versions"))
+        return (target_of(self.spark, f"{self.root}/applied") or "").split()
 
     def read(self, batch: str | None) -> DataFrame:
         """The store after ``batch`` (empty before the first)."""
-        cols = self.schema.fieldNames() + [VERSION]
-        stored = None if batch is None else read_committed(self.spark, f"{self.root}/versions", batch)
-        if stored is None:
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn(VERSION, F.lit(None).cast("bigint")).select(*cols)
-        return stored.select(*cols)
-
-    def apply(self, batch: str, rows: DataFrame, previous: str | None) -> None:
-        """Merge ``rows`` into the store after ``previous``; commit it as ``batch``."""
-        stored = self.read(previous).withColumn("_origin", F.lit(1))
-        new = with_version(rows).withColumn("_origin", F.lit(0))
-        both = stored.unionByName(new)
-        # greater version wins; on a tie the stored record stays; then earliest fetch
-        order = F.struct(F.col(VERSION), F.col("_origin"), F.negative(F.unix_micros("fetched_at")))
-        cols = [c for c in self.schema.fieldNames() if c not in self.keys] + [VERSION]
-        merged = latest_versions(both, self.keys, cols, order)
-        commit_write(merged, f"{self.root}/versions", batch)
+        columns = [*self.schema.fieldNames(), VERSION]
+        names = self.applied()
+        names = names[: names.index(batch) + 1] if batch in names else []
+        log = read_log(self.spark, f"{self.root}/batches", T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())]), False)
+        log = log.where(F.col("batch").isin(names))
+        # The greater version wins; on a tie the record stored first stays, then the earliest fetched.
+        place = F.array_position(F.array(*[F.lit(n) for n in names]).cast("array<string>"), F.col("batch"))
+        order = F.struct(F.col(VERSION), -place, F.negative(F.unix_micros("fetched_at")))
+        return latest_versions(log, self.keys, [c for c in columns if c not in self.keys], order).select(*columns)
+
+    def apply(self, batch: str, rows: DataFrame) -> None:
+        """Add the newest records in ``rows`` to the store as ``batch``."""
+        columns = [c for c in self.schema.fieldNames() if c not in self.keys]
+        append_batch(latest_versions(with_version(rows), self.keys, [*columns, VERSION]), f"{self.root}/batches", batch)
+        names = [n for n in self.applied() if n != batch]
+        point_to(self.spark, f"{self.root}/applied", "\n".join([*names, batch]))
 
     def run(self, rows: DataFrame) -> str | None:
         """Apply every month of ``rows`` that isn't applied as it is now; returns the last batch."""
@@ -81,17 +81,13 @@ class TaskStore:
             end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
             batch_rows = rows.where((F.col("fetched_at") >= F.lit(start)) & (F.col("fetched_at") < F.lit(end)))
             name = f"{int(last.split('_')[0]) + 1 if last else 0:06d}_{batch}"
-            self.apply(name, batch_rows, last)
+            self.apply(name, batch_rows)
             last = name
         return last
 
 
 def all_lists(lists: TaskLists) -> DataFrame:
     """The three lists as one table with a ``list`` column (missing columns null)."""
-    from pyspark.sql import types as T
-
-    from loadgrid import schemas
-
     wide = schemas.PHASE_TASK
     out = None
     for name in LISTS:
@@ -106,10 +102,6 @@ def all_lists(lists: TaskLists) -> DataFrame:
 
 
 def store_schema():
-    from pyspark.sql import types as T
-
-    from loadgrid import schemas
-
     return T.StructType([T.StructField("list", T.StringType())] + list(schemas.PHASE_TASK.fields))
 
 

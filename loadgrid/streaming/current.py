@@ -2,9 +2,9 @@
 
 The stream is reduced with a streaming aggregation (``groupBy(id)`` with
 ``max_by``), whose per-id state Spark keeps in its checkpointed state store.
-In update mode each micro-batch emits the ids whose current record changed;
-a ``foreachBatch`` sink appends them as a changelog, one folder per batch id.
-The current table is the latest changelog row per id. Late rows (older
+In update mode each micro-batch emits the ids that it touched; a ``foreachBatch``
+sink appends their current records to a changelog. The current table is the
+latest changelog row per id. Late rows (older
 ``date_updated``) and copies never change the state.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgrid.operators.versions import VERSION, with_version
-from loadgrid.streaming.sinks import read_batches, write_batch
+from loadgrid.streaming.sinks import append_batch, latest, read_log
 
 RAW_PHASE_COLUMNS = ["time_estimate", "start_date", "due_date"]
 
@@ -46,7 +46,7 @@ def start_current_records(
         current_records(stream, columns, key)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, changelog, batch_id))
+        .foreachBatch(lambda df, batch_id: append_batch(df, changelog, batch_id))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -58,7 +58,4 @@ def read_current(
 ) -> DataFrame:
     """The current table: per key, the row of the latest batch that changed it."""
     keys = [key] if isinstance(key, str) else list(key)
-    rows = read_batches(spark, changelog, schema)
-    cols = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_c"))
-    return latest.select(*keys, "_c.*")
+    return latest(read_log(spark, changelog, schema), keys)

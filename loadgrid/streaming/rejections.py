@@ -2,12 +2,10 @@
 
 Each record is decoded into its own reasons plus what the project-dependent
 checks need, the three lists are unioned into one stream, and a streaming
-aggregation keeps the current record per (list, id) in the state store. After
-every micro-batch the sink appends the changed records to a changelog and
-rewrites the rejected-task table from the current records, so a reason held by
-an older version disappears and a phase's bad_priority follows its project's
-current priority. That rewrite reads the current records whole each batch;
-the state itself is incremental.
+aggregation keeps the current record per (list, id) in the state store. A
+micro-batch affects the tasks it touched and, since a phase's bad_priority follows
+its project's current priority, the phases of touched projects. Only those are judged
+again; their reasons, possibly none, are appended and replace what was known of them.
 """
 
 from __future__ import annotations
@@ -20,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadgrid.config import DEFAULT, PlanningConfig
 from loadgrid.operators.versions import VERSION
 from loadgrid.plans import rejections as batch
-from loadgrid.streaming.current import read_current
-from loadgrid.streaming.sinks import batch_name, latest_batch, read_committed, write_batch
+from loadgrid.streaming.sinks import append_batch, latest, read_log
 
 RECORD = T.StructType(
     [
@@ -36,6 +33,8 @@ RECORD = T.StructType(
         T.StructField("project_id", T.StringType()),
     ]
 )
+REASONS = T.StructType([*RECORD.fields[:2], RECORD["reasons"]])
+KEYS = ["list", "id"]
 _PAYLOAD = ["reasons", "priority", "time_estimate_s", "start_date", "due_date", "project_id"]
 
 
@@ -79,7 +78,7 @@ def start_rejections(
     config: PlanningConfig = DEFAULT,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``{root}/rejected`` current from the three streams."""
+    """Keep the reasons below ``root`` current from the three streams (see :func:`read_rejections`)."""
     records = reason_records(projects, phases, contracts, config)
     order = F.struct(F.col(VERSION), F.negative(F.unix_micros("fetched_at")))
     current = (
@@ -88,12 +87,11 @@ def start_rejections(
         .select("list", "id", "_c.*")
     )
     spark = records.sparkSession
-    changelog, out = f"{root}/changelog", f"{root}/rejected"
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, changelog, batch_id)
-        now = read_current(spark, changelog, RECORD, ["list", "id"])
-        write_batch(rejections_from_records(now), out, batch_id)
+        append_batch(df, f"{root}/records", batch_id)
+        log = read_log(spark, f"{root}/records", RECORD)
+        append_batch(affected_reasons(log, batch_id), f"{root}/reasons", batch_id)
 
     writer = (
         current.writeStream.outputMode("update")
@@ -105,11 +103,22 @@ def start_rejections(
     return writer.start()
 
 
+def affected_reasons(log: DataFrame, batch_id: int) -> DataFrame:
+    """The reasons of every task that batch ``batch_id`` of the record log affects, none being an empty list."""
+    log = log.where(F.col("batch") <= batch_id)
+    touched = log.where(F.col("batch") == batch_id).select(*KEYS).distinct()
+    links = latest(log.where("list = 'phases'").select(*KEYS, "project_id", "batch"), KEYS)
+    moved = touched.where("list = 'projects'").select(F.col("id").alias("project_id"))
+    affected = touched.union(links.join(moved, "project_id", "left_semi").select(*KEYS)).distinct()
+    # Judging a phase takes its project's record too.
+    projects = links.join(affected, KEYS, "left_semi").select(F.lit("projects").alias("list"), F.col("project_id").alias("id"))
+    records = latest(log.join(affected.union(projects).distinct(), KEYS, "left_semi"), KEYS)
+    found = rejections_from_records(records).groupBy(*KEYS).agg(F.collect_set("reason").alias("reasons"))
+    none = F.array().cast("array<string>")
+    return affected.join(found, KEYS, "left").select(*KEYS, F.coalesce("reasons", none).alias("reasons"))
+
+
 def read_rejections(spark: SparkSession, root: str) -> DataFrame:
-    """The newest rejected-task table written under ``root``."""
-    out = f"{root}/rejected"
-    b = latest_batch(spark, out)
-    df = None if b is None else read_committed(spark, out, batch_name(b))
-    if df is None:
-        return spark.createDataFrame([], "list string, id string, reason string")
-    return df
+    """The rejected tasks as of the last batch: ``list``, ``id`` and ``reason``."""
+    known = latest(read_log(spark, f"{root}/reasons", REASONS), KEYS)
+    return known.select(*KEYS, F.explode("reasons").alias("reason"))

@@ -1,98 +1,38 @@
-"""Write-once outputs with an append-only commit log.
+"""Append-only logs of what micro-batches changed.
 
-Every write goes to a fresh attempt folder (``<name>/attempt=<uuid>``) and is
-then recorded by appending one row to ``<root>/_commits``. Readers resolve each
-name to its latest committed attempt. Nothing is ever deleted or overwritten:
-a retried or rerun write leaves the earlier attempt in place and simply
-commits a new one with the same content, so reruns are idempotent and readers
-never see a half-written folder.
+Every micro-batch appends its rows to a folder of its number. A batch that is tried
+again after a stop appends the same rows once more, so readers that take one row per
+batch and key see each batch once, and nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-COMMITS = "name STRING, attempt STRING, number BIGINT"
 
+def append_batch(df: DataFrame, root: str, batch: int | str) -> None:
+    """Add the rows of ``batch`` to the log at ``root``."""
+    df.write.mode("append").parquet(f"{root.rstrip('/')}/batch={batch}")
 
-def _root(root: str) -> str:
-    return root.rstrip("/")
 
-
-def commit_write(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as a new attempt of ``name`` under ``root`` and commit it; returns its path.
-
-    Attempts of a name are numbered as they are committed; the highest counts. One
-    writer at a time may commit a name.
-    """
-    spark, attempt = df.sparkSession, uuid.uuid4().hex
-    path = f"{_root(root)}/{name}/attempt={attempt}"
-    df.write.mode("errorifexists").parquet(path)
-    last = _latest(spark, root, name)
-    row = spark.range(0, 1, 1, 1).select(
-        F.lit(name).alias("name"), F.lit(attempt).alias("attempt"), F.lit(last[0].number + 1 if last else 1).cast("bigint").alias("number")
-    )
-    row.write.mode("append").parquet(f"{_root(root)}/_commits")
-    return path
-
-
-def _latest(spark: SparkSession, root: str, name: str | None = None) -> list[Row]:
-    """``name``, ``attempt`` and ``number`` of the last commit of each name, or of one."""
+def read_log(spark: SparkSession, root: str, schema: T.StructType, numbered: bool = True) -> DataFrame:
+    """All rows of the log with their ``batch`` (a text unless ``numbered``); empty before the first."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType() if numbered else T.StringType())])
     try:
-        log = spark.read.schema(COMMITS).parquet(f"{_root(root)}/_commits")
+        return spark.read.schema(schema).parquet(root)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    if name is not None:
-        log = log.where(F.col("name") == name)
-    return log.groupBy("name").agg(F.max_by("attempt", "number").alias("attempt"), F.max("number").alias("number")).collect()
-
-
-def committed(spark: SparkSession, root: str, name: str | None = None) -> dict[str, str]:
-    """Name -> path of its latest committed attempt, for every name or only ``name``."""
-    return {r["name"]: f"{_root(root)}/{r['name']}/attempt={r.attempt}" for r in _latest(spark, root, name)}
-
-
-def read_committed(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
-    """The latest committed attempt of ``name`` (None when never committed)."""
-    path = committed(spark, root, name).get(name)
-    if path is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
-def batch_name(batch_id: int) -> str:
-    return f"batch={batch_id:012d}"
-
-
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a committed attempt of that batch.
-
-    A retried batch commits a new attempt; readers take one attempt per batch,
-    so the sink is exactly-once together with the query checkpoint.
-    """
-    commit_write(df, root, batch_name(batch_id))
-
-
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches with their ``batch`` number (empty when none yet), in one scan."""
-    paths = [p for n, p in committed(spark, root).items() if n.startswith("batch=")]
-    fields = [*schema.fields, T.StructField("batch", T.LongType())]
-    if not paths:
-        return spark.createDataFrame([], T.StructType(fields))
-    # The batch number is read from the folder names below the root.
-    found = spark.read.schema(T.StructType([*fields, T.StructField("attempt", T.StringType())]))
-    return found.option("basePath", _root(root)).parquet(*paths).drop("attempt")
+        return spark.createDataFrame([], schema)
 
 
-def latest_batch(spark: SparkSession, root: str) -> int | None:
-    """The newest committed batch number under ``root``."""
-    ids = [int(n.split("=")[1]) for n in committed(spark, root) if n.startswith("batch=")]
-    return max(ids) if ids else None
+def latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the last batch that has one."""
+    others = [c for c in log.columns if c not in (*keys, "batch")]
+    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_c"))
+    return picked.select(*keys, "_c.*")

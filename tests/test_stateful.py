@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loadgrid import schemas
+from loadgrid.plans import rejections
 from loadgrid.plans.refresh import planning_refresh, read_published
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.series import in_period
 from loadgrid.plans.upsert import TaskStore, upsert_lists
 from loadgrid.sources.responses import read_task_responses
 from loadgrid.streaming import current, series, sinks
+from loadgrid.streaming import rejections as stream_rejections
 from tests.fixtures import contract, golden_rows, lists_from_rows, ms, phase, project
 
 UTC = dt.timezone.utc
@@ -66,7 +68,7 @@ def test_store_resumes_and_reapplies_idempotently(spark, scratch):
     # applying March again on top of the final store changes nothing
     march = df.where(F.col("fetched_at") >= F.lit(dt.datetime(2024, 3, 1, tzinfo=UTC)))
     shuffled = march.orderBy(F.rand(5))
-    store.apply("2024-03-again", shuffled, last)
+    store.apply("2024-03-again", shuffled)
     assert {(r.id, r.version_ms) for r in store.read("2024-03-again").collect()} == final
 
 
@@ -94,15 +96,20 @@ def test_stopped_refresh_leaves_the_published_run_whole(spark, scratch, monkeypa
     out = f"{scratch}/planning"
     planning_refresh(spark, lists_from_rows(spark, projects, phases, contracts), out, "golden")
     before = {name: sorted(read_published(spark, out, name).collect(), key=str) for name in refresh.OUTPUTS}
-    left, write = [writes], refresh.commit_write
+    left = [writes]
 
-    def stops(df, root, name):
-        if not left[0]:
-            raise RuntimeError("stopped")
-        left[0] -= 1
-        return write(df, root, name)
+    def stopping(write):
+        def stops(*args):
+            if not left[0]:
+                raise RuntimeError("stopped")
+            left[0] -= 1
+            return write(*args)
 
-    monkeypatch.setattr(refresh, "commit_write", stops)
+        return stops
+
+    # The last write is that of the pointer.
+    for step in ("write_output", "point_to"):
+        monkeypatch.setattr(refresh, step, stopping(getattr(refresh, step)))
     with pytest.raises(RuntimeError, match="stopped"):
         planning_refresh(spark, lists_from_rows(spark, projects[:1], phases[:2], contracts), out, "golden")
     assert before == {name: sorted(read_published(spark, out, name).collect(), key=str) for name in refresh.OUTPUTS}
@@ -196,22 +203,64 @@ def test_missing_store_reads_empty(spark, scratch):
         spark.read.parquet(f"{scratch}/none/versions").count()
 
 
-def test_rewrites_keep_earlier_attempts(spark, scratch):
-    from loadgrid.streaming.sinks import commit_write, read_committed
+def test_a_batch_that_is_tried_again_counts_once(spark, scratch):
+    rows = lambda *ids: spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "id string, n int")
+    schema = rows("a").schema
+    assert sinks.read_log(spark, f"{scratch}/log", schema).count() == 0
+    for ids, batch in ((("a", "b"), 0), (("c", "a"), 12), (("c", "a"), 12)):
+        sinks.append_batch(rows(*ids), f"{scratch}/log", batch)
+    found = sinks.latest(sinks.read_log(spark, f"{scratch}/log", schema), ["id"])
+    assert sorted(map(tuple, found.collect())) == [("a", 1), ("b", 1), ("c", 0)]
 
-    first = commit_write(spark.createDataFrame([(1,)], "x int"), scratch, "t")
-    second = commit_write(spark.createDataFrame([(2,)], "x int"), scratch, "t")
-    assert first != second and os.path.isdir(first) and os.path.isdir(second)
-    assert [r.x for r in read_committed(spark, scratch, "t").collect()] == [2]
 
+def test_stopped_store_batch_is_applied_again(spark, scratch, monkeypatch):
+    from loadgrid.plans import upsert
 
-def test_change_log_reads_the_last_commit_of_each_batch(spark, scratch):
-    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
-    schema = rows("a").schema
-    assert sinks.read_batches(spark, scratch, schema).count() == 0
-    sinks.write_batch(rows("a", "b"), scratch, 0)
-    sinks.write_batch(rows("c"), scratch, 12)
-    sinks.write_batch(rows("a", "d"), scratch, 0)
-    found = sinks.read_batches(spark, scratch, schema)
-    assert found.columns == ["id", "batch"]
-    assert sorted(map(tuple, found.collect())) == [("a", 0), ("c", 12), ("d", 0)]
+    lists = lists_from_rows(spark, *history_rows())
+    whole = sorted(upsert_lists(spark, lists, f"{scratch}/whole").collect())
+    left, point = [1], upsert.point_to
+
+    def stops(*args):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        point(*args)
+
+    monkeypatch.setattr(upsert, "point_to", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_lists(spark, lists, f"{scratch}/store")
+    monkeypatch.setattr(upsert, "point_to", point)
+    assert sorted(upsert_lists(spark, lists, f"{scratch}/store").collect()) == whole
+
+
+def _stream(spark, folder, schema):
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "month=*", "*.parquet"))
+
+
+def test_restarted_streams_go_on_where_they_stopped(spark, scratch):
+    projects, phases, contracts = history_rows()
+    # Later versions, made up so that loads and rejections of earlier tasks change.
+    first, later = dt.datetime(2024, 1, 2, tzinfo=UTC), dt.datetime(2024, 4, 2, tzinfo=UTC)
+    projects = [r | {"fetched_at": first} for r in projects]
+    projects += [project("P1", "One", 0, 0, "soon", "2", later), project("P2", "Two", 9, 1, "low", "2", later)]
+    phases += [phase("c", ["P1"], ms(2024, 2, 5), None, 8, "80", later), phase("b", ["P1"], ms(2024, 1, 8), ms(2024, 1, 14), 7, "55", later)]
+    contracts += [contract("k", 1, ms(2024, 1, 1), ms(2024, 1, 28), "20", "3", later), contract("n", 0, None, None, "4h", "1", later)]
+    lists = lists_from_rows(spark, projects, phases, contracts)
+    raw = {"projects": (projects, schemas.PROJECT_TASK), "phases": (phases, schemas.PHASE_TASK), "contracts": (contracts, schemas.CONTRACT_TASK)}
+    middle = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    for half in (False, True):
+        for name, (rows, schema) in raw.items():
+            _write_months(spark, [r for r in rows if (r["fetched_at"] > middle) == half], schema, f"{scratch}/{name}")
+        stream = {n: _stream(spark, f"{scratch}/{n}", schema) for n, (_, schema) in raw.items()}
+        queries = [
+            series.start_work_load(stream["phases"], lists.projects, f"{scratch}/load", f"{scratch}/ck1"),
+            series.start_work_capacity(stream["contracts"], f"{scratch}/capacity", f"{scratch}/ck2"),
+            stream_rejections.start_rejections(*stream.values(), f"{scratch}/rejected", f"{scratch}/ck3"),
+        ]
+        for q in queries:
+            q.awaitTermination()
+    run = PlanningRun(spark, lists)
+    assert sorted(series.read_series(spark, f"{scratch}/load", "load_s").collect()) == sorted(run.work_load.collect())
+    assert sorted(series.read_series(spark, f"{scratch}/capacity", "capacity_s").collect()) == sorted(run.work_capacity.collect())
+    want = {tuple(r) for r in rejections.rejected_tasks(rejections.rejection_rows(lists)).collect()}
+    assert want and {tuple(r) for r in stream_rejections.read_rejections(spark, f"{scratch}/rejected").collect()} == want
