@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadgrid.config import DEFAULT
-from loadgrid.session import new_folder, work_dir
-from loadgrid.plans import dashboard, delivery, history, moments, profiling, rejections, reports, roadmap, series
+from loadgrid.session import new_folder, stored, work_dir
+from loadgrid.plans import current_tables, dashboard, delivery, history, moments, profiling, rejections, reports, roadmap, series, sketches
+from loadgrid.plans.refresh import run_id
 from loadgrid.plans.run import PlanningRun
 from loadgrid.plans.tables import order_phases
 from loadgrid.sources.task_tables import read_task_lists
@@ -40,8 +41,10 @@ def contracts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_task_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current version, first fetch, version and copy counts per list and task."""
-    return history.current_task_versions(read_task_lists(spark, tables_dir))
+    """Keep each list's current tasks as tables; returns version, first fetch and counts per list and task."""
+    prefix = f"current_{run_id(tables_dir, DEFAULT)}"
+    current_tables.keep_current_tables(spark, read_task_lists(spark, tables_dir), prefix, new_folder(spark, "current-tables"))
+    return current_tables.current_versions(spark, prefix)
 
 
 # Weekly series --------------------------------------------------------------
@@ -259,6 +262,12 @@ def approx_active_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_active_projects(_run(spark, tables_dir).phase_week_shares)
 
 
+def projects_over_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many projects each line of work has in every run of months, from stored sketches."""
+    kept = stored(sketches.project_sketches(_run(spark, tables_dir).load_phases), "project-sketches")
+    return sketches.projects_over_periods(kept, DEFAULT.period)
+
+
 def estimate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate estimate quartiles and 90th percentile per line of work."""
     return reports.estimate_quantiles(_run(spark, tables_dir).linked_phases)
@@ -392,7 +401,6 @@ def project_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def task_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each list month by month into a resumable keyed store; returns the store."""
-    from loadgrid.plans.refresh import run_id
     from loadgrid.plans.upsert import upsert_lists
 
     root = work_dir(spark, f"task-store/{run_id(tables_dir, DEFAULT)}")

@@ -105,18 +105,19 @@ def validity_periods(df: DataFrame, key: str = "id", columns: Sequence[str] | No
     )
 
 
-def version_summary(df: DataFrame, key: str = "id") -> DataFrame:
-    """Per key: current version, first fetch of it, number of versions and of rows.
+def version_summary(df: DataFrame, key: str = "id", columns: Sequence[str] = ()) -> DataFrame:
+    """Per key: ``columns`` of the current version, the version, its first fetch, number of versions and of rows.
 
     Two aggregations: per (key, version) then per key, both pre-aggregated on
     the map side.
     """
-    per_version = with_version(df).groupBy(key, VERSION).agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.count(F.lit(1)).alias("copies")
-    )
-    return per_version.groupBy(key).agg(
+    df = df if VERSION in df.columns else with_version(df)
+    row = F.struct(F.col("fetched_at").alias("first_fetched_at"), *columns)
+    per_version = df.groupBy(key, VERSION).agg(F.min_by(row, "fetched_at").alias("_row"), F.count(F.lit(1)).alias("copies"))
+    per_key = per_version.groupBy(key).agg(
         F.max(VERSION).alias("date_updated"),
-        F.max_by("first_fetched_at", F.col(VERSION)).alias("first_fetched_at"),
+        F.max_by("_row", F.struct(VERSION)).alias("_row"),
         F.count(F.lit(1)).alias("versions"),
         F.sum("copies").alias("copies"),
     )
+    return per_key.select(key, *[f"_row.{c}" for c in columns], "date_updated", "_row.first_fetched_at", "versions", "copies")
