@@ -124,3 +124,28 @@ def test_mixture_has_target_shares(spark):
 def test_poisson_moments(spark, mean):
     r = spark.range(20000).select(mixing.poisson(mean, F.col("id")).alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
     assert r[0] == pytest.approx(mean, rel=0.05) and r[1] == pytest.approx(mean, rel=0.08)
+
+
+def test_few_windows_stay_open_when_no_two_documents_fit_together():
+    sizes, packer, fill, cut = np.random.default_rng(2).integers(1100, 1901, 5000), packing.LevelPacker(2048, max_open=64), {}, 0
+    for size in sizes.tolist():
+        while size:
+            now = packer.share(size)
+            window, offset = packer.place(now)
+            assert fill.get(window, 0) == offset and offset + now <= 2048
+            fill[window] = offset + now
+            cut, size = cut + (now < size), size - now
+        assert packer.n_open == sum(packer.counts[1:2048]) <= 64
+    unfinished = sum(f for f in fill.values() if f < 2048)
+    assert unfinished < 0.05 * sizes.sum() and 2048 * len(fill) < 1.02 * sizes.sum() and cut < len(sizes)
+
+
+def test_places_on_tables_with_the_same_column_names(spark):
+    rows = spark.createDataFrame([(i, 1, 2, 3, 4) for i in range(50)], "doc_id long, before int, earlier int, n int, slot int")
+    sizes = sharding.slot_sizes(rows, sharding.slot_of(F.col("doc_id")), F.lit(1))
+    path = new_folder(spark, "test-slot-maps")
+    sharding.save_map(spark, path, 1, sharding.balance(sizes, 3), sizes)
+    for table, n in ((rows, 50), (rows.limit(0), 0)):
+        placed = sharding.place_rows(table, sharding.load_map(spark, path, 1), ["doc_id"]).collect()
+        assert len(placed) == n and all((r.before, r.earlier, r.n, r.slot) == (1, 2, 3, 4) for r in placed)
+        assert Counter((r.shard, r.place) for r in placed) == Counter((s, i) for s, k in Counter(r.shard for r in placed).items() for i in range(k))
