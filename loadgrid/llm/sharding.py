@@ -71,14 +71,15 @@ def place_rows(rows: DataFrame, slot_map: DataFrame, key: list[str], slots: int
     share a slot. Names that are taken are lengthened.
     """
     slot, shard, place = (free_name(rows, n) for n in ("virtual_slot", "shard", "place"))
+    earlier = free_name(rows, "earlier")
     out = rows.withColumn(slot, slot_of(*[F.col(f"`{k}`") for k in key], slots=slots))
     counts = slot_map.select(F.col("slot").alias(slot), F.col("shard").alias(shard)).join(
         out.groupBy(slot).agg(F.count("*").alias("n")), slot
     )
     before = F.sum("n").over(Window.partitionBy(shard).orderBy(slot)) - F.col("n")
-    starts = counts.select(slot, shard, before.alias("before"))  # at most one row per slot
+    starts = counts.select(slot, shard, before.alias(earlier))  # at most one row per slot
     number = F.row_number().over(Window.partitionBy(slot).orderBy(*[F.col(f"`{k}`") for k in key])) - 1
     out = out.withColumn(place, number.cast("long")).join(F.broadcast(starts), slot)
-    return out.withColumn(place, F.col(place) + F.col("before")).select(
+    return out.withColumn(place, F.col(place) + F.col(earlier)).select(
         *[f"`{c}`" for c in rows.columns], slot, shard, place
     )

@@ -143,9 +143,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     # The best row of each fingerprint first: a large group of copies never meets in one task.
     best = rows.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("k"))
     keep = best.join(_components(rows, max_bits), "fp").groupBy("component").agg(F.min("k").alias("k"))
-    keep = keep.select(F.col("k.doc_id").alias("k_id"), F.col("k.text_hash").alias("k_hash"))
-    text_hash = free_name(docs, "text_hash")
+    text_hash, k_id, k_hash = (free_name(docs, c) for c in ("text_hash", "k_id", "k_hash"))
+    keep = keep.select(F.col("k.doc_id").alias(k_id), F.col("k.text_hash").alias(k_hash))
     kept = docs.withColumn(text_hash, F.xxhash64("text")).join(
-        keep, F.col("doc_id").eqNullSafe(F.col("k_id")) & (F.col(text_hash) == F.col("k_hash")), "left_semi"
+        keep, F.col("doc_id").eqNullSafe(F.col(k_id)) & (F.col(text_hash) == F.col(k_hash)), "left_semi"
     )
     return kept.dropDuplicates(["doc_id", text_hash]).drop(text_hash)

@@ -130,3 +130,11 @@ def test_vector_links_reach_recall_in_a_large_table(spark, scratch):
     assert (got["n_links"].to_numpy() <= links).all()
     assert got["n_links"].sum() >= 0.995 * links.sum()
     assert (got["component_id"] == got["vec_id"] - 98_000).mean() >= 0.995
+
+
+def test_one_of_each_group_stays_on_a_table_with_clashing_names(spark):
+    rows = [(3, "a b c d", 1, 2, 3, 4), (1, "a b c d", 1, 2, 3, 4), (2, "quite another text here", 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, k_id int, k_hash int, fp int, component int")
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [1, 2]
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+    assert simhash.near_duplicates(docs.limit(0)).count() == 0
