@@ -32,6 +32,23 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 MIN_RATIO = 0.5
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+# Neighbours in an array that one lambda goes through.
+BLOCK = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once even where lambdas in ``use`` refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _blocks(items: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``use(block, number)`` for every :data:`BLOCK` neighbours in ``items``.
+
+    A lambda that gathers results copies what it has at every step, so it must not
+    go through a long array at once.
+    """
+    numbers = F.sequence(F.lit(0), F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda i: use(F.slice(items, i * BLOCK + 1, BLOCK), i))
 
 
 def spans_of(
@@ -45,6 +62,8 @@ def spans_of(
     none = F.array().cast(SPANS)
     found = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
     parts = F.arrays_zip(F.split(text, pattern, -1), found(0), found(group))
+    length = lambda part: F.length(part["0"]) + F.coalesce(F.length(part["1"]), F.lit(0))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda n, x: n + x)
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["0"])
@@ -53,8 +72,25 @@ def spans_of(
         good = part["1"].isNotNull() & passes(part["2"])
         return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    def walked(parts: Column, sizes: Column) -> Column:
+        start = lambda i: F.struct(total(F.slice(sizes, 1, i)).alias("at"), none.alias("spans"))
+        return F.flatten(_blocks(parts, lambda block, i: F.aggregate(block, start(i), step, lambda done: done["spans"])))
+
+    sizes = lambda parts: _blocks(parts, lambda block, i: total(F.transform(block, length)))
+    spans = _once(parts, lambda p: _once(sizes(p), lambda n: walked(p, n)))
+    return F.when(text.rlike(pattern), spans).otherwise(none)
+
+
+def apart_from(spans: Column, known: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``known``; ``spans`` are in order and don't overlap each other."""
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def free(block: Column, known: Column) -> Column:
+        reach = F.struct(F.get(block, 0)["start"].alias("start"), F.get(block, F.size(block) - 1)["end"].alias("end"))
+        near = _once(reach, lambda r: F.filter(known, lambda k: overlap(k, r)))
+        return _once(near, lambda near: F.filter(block, lambda s: ~F.exists(near, lambda k: overlap(k, s))))
+
+    return _once(known, lambda k: _once(spans, lambda all_: F.flatten(_blocks(all_, lambda block, i: _once(block, lambda b: free(b, k))))))
 
 
 def known_secrets(text: Column) -> Column:
@@ -131,9 +167,8 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> Da
     given = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     out = docs.withColumn(known, known_secrets(given))
     random = spans_of(given, TOKEN, 3, 0, lambda t: mean_ratio(t, ratios) >= MIN_RATIO)
-    k = F.col(known)
-    new = F.filter(random, lambda s: ~F.exists(k, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return out.withColumn(spans, F.array_sort(F.concat(k, new)))
+    new = F.when(F.size(known) > 0, apart_from(random, F.col(known))).otherwise(random)
+    return out.withColumn(spans, F.array_sort(F.concat(F.col(known), new)))
 
 
 def span_text(spans: Column) -> Column:

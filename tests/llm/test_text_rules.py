@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -100,3 +101,17 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert quality_rules.clean_documents(empty).count() == 0
     assert secret_scan.redact_secrets(empty).count() == 0
+
+
+def test_texts_with_very_many_secrets(spark):
+    # Made-up hex strings and tokens, some of which overlap each other.
+    rng = random.Random(4)
+    part = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(rng.choice([5, 22, 30]))) + rng.choice([" ", "Z", " token=", "\n", "é"])
+    text = "".join(part() for _ in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    r = secret_scan.find_secrets(docs, [1.0] * secret_scan.SYMBOLS**2).first()
+    known = known_spans(text)
+    tokens = [(m.start(), 3, m.end()) for m in re.finditer(secret_scan.TOKEN, text)]
+    apart = [t for t in tokens if not any(a < t[2] and t[0] < b for a, _, b in known)]
+    assert len(known) > 1000 and len(apart) > 100
+    assert [tuple(s) for s in r.known] == known and [tuple(s) for s in r.spans] == sorted([*known, *apart])
