@@ -14,7 +14,6 @@ D = dt.date
 
 @pytest.fixture(scope="module")
 def run(spark):
-    # every project counts as hot, so the split join path carries all phases
     return PlanningRun(spark, golden_lists(spark))
 
 
