@@ -18,9 +18,10 @@ from loadgrid.llm import (
 )
 from loadgrid.llm.common import new_folder, read_table, stored
 
-# Shares of the training mixture; sources that aren't named share the rest.
-SOURCE_WEIGHTS = {"src0": 0.2}
+# Shares of the training mixture; other sources, and rows without one, keep their size.
+SOURCE_WEIGHTS = {"src0": 0.24} | {f"src{i}": 0.04 for i in range(1, 20)}
 SHARDS = 40
+ADDED_SHARDS = 8  # of these, added to a map that was made without them
 URL_RULES = [
     url_filter.UrlRule("net", "/", allow=False),
     url_filter.UrlRule("example.net", "/en/", allow=True),
@@ -37,7 +38,7 @@ def tokenizer_file(name: str) -> str:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether it is kept."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return quality_rules.document_measures(docs).select(
+    return quality_rules.document_measures(docs, shared=quality_rules.shared_lines(docs)).select(
         "doc_id",
         *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_share")],
     )
@@ -67,7 +68,7 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents repeated so that each source has its share, in random order."""
-    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS, keep_others=True)
 
 
 def vector_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,15 +91,19 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard and place of each document, with shards near equal in bytes."""
+    """The shard and place of each document, with shards near equal in bytes.
+
+    A map for fewer shards is stored first and then edited, as when shards are added
+    to a running store: slots that fit stay where they were.
+    """
     docs = read_table(spark, tables_dir, "documents")
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     rows, key = stored(rows, "document-sizes"), ["doc_id", "text_crc32"]
     sizes = sharding.slot_sizes(rows, sharding.slot_of(*key), F.col("size"))
     path = new_folder(spark, "slot-maps")
-    sharding.save_map(spark, path, 1, sharding.balance(sizes, SHARDS), sizes)
-    placed = sharding.place_rows(rows, sharding.load_map(spark, path, 1), key)
+    sharding.save_map(spark, path, 1, sharding.balance(sizes, SHARDS - ADDED_SHARDS), sizes)
+    placed = sharding.place_rows(rows, sharding.grow_map(spark, path, 1, sizes, SHARDS), key)
     return placed.select(
         *rows.columns, F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )

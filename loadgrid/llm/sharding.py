@@ -63,6 +63,16 @@ def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema(SLOT_MAP).parquet(f"{path}/version={version}")
 
 
+def grow_map(spark: SparkSession, path: str, version: int, sizes: dict[int, int], shards: int, slack: float = 0.0) -> DataFrame:
+    """Edit the stored map ``version`` for new ``sizes`` or ``shards`` and store it as the next version.
+
+    Only slots that must move do (see :func:`balance`). At most a row per slot is read here.
+    """
+    old = {r.slot: r.shard for r in load_map(spark, path, version).collect()}
+    save_map(spark, path, version + 1, balance(sizes, shards, old, slack), sizes)
+    return load_map(spark, path, version + 1)
+
+
 def place_rows(rows: DataFrame, slot_map: DataFrame, key: list[str], slots: int = SLOTS) -> DataFrame:
     """``rows`` with their ``virtual_slot``, ``shard`` and ``place`` in the shard.
 

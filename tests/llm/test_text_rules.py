@@ -115,3 +115,41 @@ def test_texts_with_very_many_secrets(spark):
     apart = [t for t in tokens if not any(a < t[2] and t[0] < b for a, _, b in known)]
     assert len(known) > 1000 and len(apart) > 100
     assert [tuple(s) for s in r.known] == known and [tuple(s) for s in r.spans] == sorted([*known, *apart])
+
+
+def prose(name, lines=12):
+    """Sentences that have no three words in common."""
+    return "\n".join(" ".join(f"{name}{i}x{k}" for k in range(9)) + "." for i in range(lines))
+
+
+PROSE = prose("word")
+
+
+def cleaned(spark, *texts):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    return {r.doc_id: r.text for r in quality_rules.clean_documents(docs).collect()}
+
+
+def test_menus_with_an_entry_per_line_go(spark):
+    entries = "\n".join(f"Entry {i}" for i in range(9))
+    few = "\n".join(f"Part {i}" for i in range(5))
+    alone = "\n".join(f"Entry {i}" for i in range(200))
+    more = prose("more")
+    got = cleaned(spark, f"{entries}\n{PROSE}", f"{PROSE}\n{entries}\n{more}", f"{few}\n{PROSE}", alone, f"A heading\n\n{PROSE}\nno end")
+    assert got == {0: PROSE, 1: f"{PROSE}\n{more}", 2: f"{few}\n{PROSE}", 4: f"A heading\n{PROSE}\nno end"}
+
+
+def test_lines_are_judged_by_sentences_and_notices(spark):
+    # Invented notices, and word lists in which no sentence ends.
+    listing = ", ".join(f"item{i}" for i in range(30))
+    version = "Since version 2.0 of it came " + " ".join(f"part{i}" for i in range(20))
+    notices = "Alle Rechte vorbehalten.\nDiese Seite verwendet Cookies, um Inhalte zu zeigen.\nCe site utilise des cookies."
+    assert cleaned(spark, f"{listing}\n{PROSE}\n{notices}\n{version}")[0] == PROSE
+
+
+def test_lines_that_many_documents_share_go_but_copies_stay(spark):
+    notice = "Diese Zeile steht unter jedem Beitrag."
+    copies = [prose("copy").replace("copy3x", f"other{i % 3}x") for i in range(60)]
+    got = cleaned(spark, *[f"{prose(f'own{k}')}\n{notice}" for k in range(25)], *copies)
+    assert [got[k] for k in range(25)] == [prose(f"own{k}") for k in range(25)]
+    assert [got[25 + i] for i in range(60)] == copies

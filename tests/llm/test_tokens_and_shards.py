@@ -105,6 +105,8 @@ def test_shards_are_even_and_places_have_no_gap(spark):
     grown = sharding.balance(sizes, 11, first)
     assert sum(sizes[s] for s in first if grown[s] != first[s]) < 0.12 * sum(sizes.values())
     assert {grown[s] for s in first if grown[s] != first[s]} >= {10}
+    edited = {r.slot: r.shard for r in sharding.grow_map(spark, path, 1, sizes, 11).collect()}
+    assert edited == grown and {r.slot: r.shard for r in sharding.load_map(spark, path, 1).collect()} == first
 
 
 def test_mixture_has_target_shares(spark):
@@ -120,6 +122,15 @@ def test_mixture_has_target_shares(spark):
     assert mixing.mix_sources(docs.limit(0), {"big": 0.1}).count() == 0
 
 
+def test_mixture_of_named_sources_keeps_the_others(spark):
+    docs = spark.range(60000).selectExpr("id doc_id", "repeat('x', 20) text", "elt(1 + id % 4, 'a', 'b', 'a', null) source")
+    rates, others = mixing.repetition_rates(docs, {"a": 0.25, "b": 0.5, "absent": 0.25}, 2.0, keep_others=True)
+    assert rates == pytest.approx({"a": 1.0, "b": 4.0, "absent": 0.0}) and others == 2.0
+    out = mixing.mix_sources(docs, {"a": 0.25, "b": 0.75}, keep_others=True)
+    n = {r.source: r["count"] for r in out.groupBy("source").count().collect()}
+    assert [n[k] for k in ("a", "b", None)] == pytest.approx([11250, 33750, 15000], rel=0.05)
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.3, 4.0, 90.0])
 def test_poisson_moments(spark, mean):
     r = spark.range(20000).select(mixing.poisson(mean, F.col("id")).alias("k")).agg(F.avg("k"), F.var_pop("k")).first()
