@@ -30,7 +30,7 @@ def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat documents so that each source has its share, in random order."""
-    return mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS).select(*[f"`{c}`" for c in docs.columns])
+    return mixing.mix_sources(docs, jobs.SOURCE_WEIGHTS, keep_others=True).select(*[f"`{c}`" for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
