@@ -21,7 +21,7 @@ from loadgrid.llm.common import free_name, stored
 from loadgrid.llm.components import connected_components
 
 SEED = 42
-# Lists longer than this link through meeting values instead of pair by pair.
+# Longer lists would cost the square of their length in pairs; they link through meeting values.
 LONG_LIST = 64
 
 
@@ -50,10 +50,16 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
 def _byte_groups(max_bits: int) -> list[int]:
     """Masks of positional bytes such that any ``max_bits`` changed bits leave one whole.
 
-    The bytes form ``max_bits + 2`` blocks; changed bits touch all but two of them.
+    Each mask leaves out one byte more than can change (two bytes at least stay), and
+    masks are added until every choice of changed bytes is left out by one of them. So
+    a list's fingerprints agree in most bytes, and lists stay short among near copies.
     """
-    blocks = np.array_split(np.arange(8), max_bits + 2)
-    return [sum(255 << 8 * int(i) for i in (*x, *y)) for x, y in combinations(blocks, 2)]
+    left_out, uncovered, masks = min(max_bits + 1, 6), set(combinations(range(8), max_bits)), []
+    while uncovered:
+        best = max(combinations(range(8), left_out), key=lambda c: len(uncovered.intersection(combinations(c, max_bits))))
+        uncovered -= set(combinations(best, max_bits))
+        masks.append(sum(255 << 8 * i for i in range(8) if i not in best))
+    return masks
 
 
 def _signed(x: int) -> int:
