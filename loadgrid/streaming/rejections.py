@@ -3,9 +3,10 @@
 Each record is decoded into its own reasons plus what the project-dependent
 checks need, the three lists are unioned into one stream, and a streaming
 aggregation keeps the current record per (list, id) in the state store. A
-micro-batch affects the tasks it touched and, since a phase's bad_priority follows
-its project's current priority, the phases of touched projects. Only those are judged
-again; their reasons, possibly none, are appended and replace what was known of them.
+micro-batch affects the tasks it touched and, since a phase's reasons depend on whether
+its project exists and has a valid priority, the phases of projects where that changed.
+Only those are judged again; their reasons, possibly none, are appended and replace
+what was known of them.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgrid.config import DEFAULT, PlanningConfig
+from loadgrid.functions.units import priority_rank
 from loadgrid.operators.versions import VERSION
 from loadgrid.plans import rejections as batch
-from loadgrid.streaming.sinks import append_batch, latest, read_log
+from loadgrid.streaming.sinks import append_batch, latest, read_log, start_updates
 
 RECORD = T.StructType(
     [
@@ -93,29 +95,33 @@ def start_rejections(
         log = read_log(spark, f"{root}/records", RECORD)
         append_batch(affected_reasons(log, batch_id), f"{root}/reasons", batch_id)
 
-    writer = (
-        current.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_updates(current, sink, checkpoint, available_now)
+
+
+def _moved_projects(earlier: DataFrame, touched: DataFrame) -> DataFrame:
+    """``project_id`` of the touched projects that are new, or whose priority became valid or invalid."""
+    def judged(log, name):
+        projects = latest(log.where("list = 'projects'").select(*KEYS, "priority", "batch"), KEYS)
+        return projects.select(F.col("id").alias("project_id"), priority_rank(F.col("priority")).isNull().alias(name))
+
+    both = judged(touched, "bad").join(judged(earlier, "was_bad"), "project_id", "left")
+    return both.where("was_bad is null or bad != was_bad").select("project_id")
 
 
 def affected_reasons(log: DataFrame, batch_id: int) -> DataFrame:
     """The reasons of every task that batch ``batch_id`` of the record log affects, none being an empty list."""
-    log = log.where(F.col("batch") <= batch_id)
-    touched = log.where(F.col("batch") == batch_id).select(*KEYS).distinct()
-    links = latest(log.where("list = 'phases'").select(*KEYS, "project_id", "batch"), KEYS)
-    moved = touched.where("list = 'projects'").select(F.col("id").alias("project_id"))
-    affected = touched.union(links.join(moved, "project_id", "left_semi").select(*KEYS)).distinct()
+    earlier, touched = log.where(F.col("batch") < batch_id), log.where(F.col("batch") == batch_id)
+    phases = earlier.where("list = 'phases'")
+    linked = phases.join(_moved_projects(earlier, touched), "project_id", "left_semi").select(*KEYS)
+    again = latest(phases.join(linked.join(touched, KEYS, "left_anti"), KEYS, "left_semi"), KEYS)
     # Judging a phase takes its project's record too.
-    projects = links.join(affected, KEYS, "left_semi").select(F.lit("projects").alias("list"), F.col("project_id").alias("id"))
-    records = latest(log.join(affected.union(projects).distinct(), KEYS, "left_semi"), KEYS)
-    found = rejections_from_records(records).groupBy(*KEYS).agg(F.collect_set("reason").alias("reasons"))
-    none = F.array().cast("array<string>")
-    return affected.join(found, KEYS, "left").select(*KEYS, F.coalesce("reasons", none).alias("reasons"))
+    projects = latest(log.where((F.col("batch") <= batch_id) & (F.col("list") == "projects")), KEYS)
+    tasks = touched.where("list != 'projects'").drop("batch").unionByName(again)
+    found = rejections_from_records(tasks.unionByName(projects)).withColumn("affected", F.lit(False))
+    affected = touched.select(*KEYS).union(again.select(*KEYS))
+    affected = affected.select(*KEYS, F.lit(None).cast("string").alias("reason"), F.lit(True).alias("affected"))
+    reasons = found.unionByName(affected).groupBy(*KEYS).agg(F.collect_set("reason").alias("reasons"), F.bool_or("affected").alias("affected"))
+    return reasons.where("affected").select(*KEYS, "reasons")
 
 
 def read_rejections(spark: SparkSession, root: str) -> DataFrame:

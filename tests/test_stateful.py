@@ -7,6 +7,7 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from loadgrid import schemas
@@ -264,3 +265,43 @@ def test_restarted_streams_go_on_where_they_stopped(spark, scratch):
     assert sorted(series.read_series(spark, f"{scratch}/capacity", "capacity_s").collect()) == sorted(run.work_capacity.collect())
     want = {tuple(r) for r in rejections.rejected_tasks(rejections.rejection_rows(lists)).collect()}
     assert want and {tuple(r) for r in stream_rejections.read_rejections(spark, f"{scratch}/rejected").collect()} == want
+
+
+def test_a_project_that_stays_valid_leaves_its_phases_alone(spark):
+    # Invented records: P1 only gets another valid priority, P2 loses its own, P3 arrives after its phase.
+    record = lambda batch, name, i, priority=None, project=None: (name, i, batch, [], priority, None, None, None, project, batch)
+    log = spark.createDataFrame(
+        [record(0, "projects", "P1", "high"), record(0, "projects", "P2", "high"), record(0, "phases", "a", project="P1"),
+         record(0, "phases", "b", project="P2"), record(0, "phases", "c", project="P3"),
+         record(1, "projects", "P1", "low"), record(1, "projects", "P2", "soon"), record(1, "projects", "P3")],
+        T.StructType([*stream_rejections.RECORD.fields, T.StructField("batch", T.LongType())]),
+    )
+    got = {(r.list, r.id): r.reasons for r in stream_rejections.affected_reasons(log, 1).collect()}
+    assert got == {("projects", "P1"): [], ("projects", "P2"): [], ("projects", "P3"): [],
+                   ("phases", "b"): ["bad_priority"], ("phases", "c"): ["bad_priority"]}
+
+
+def _start_stream(spark, scratch, name):
+    projects, phases, contracts = history_rows()
+    lists = lists_from_rows(spark, projects, phases, contracts)
+    stream = {}
+    for n, rows, schema in (("projects", projects, schemas.PROJECT_TASK), ("phases", phases, schemas.PHASE_TASK), ("contracts", contracts, schemas.CONTRACT_TASK)):
+        _write_months(spark, rows, schema, f"{scratch}/{n}")
+        stream[n] = _stream(spark, f"{scratch}/{n}", schema)
+    out = f"{scratch}/out", f"{scratch}/checkpoint"
+    return {
+        "rejections": lambda: stream_rejections.start_rejections(*stream.values(), *out),
+        "load": lambda: series.start_work_load(stream["phases"], lists.projects, *out),
+        "capacity": lambda: series.start_work_capacity(stream["contracts"], *out),
+        "current": lambda: current.start_current_records(stream["phases"], current.RAW_PHASE_COLUMNS, *out),
+    }[name]()
+
+
+@pytest.mark.parametrize("name", ["rejections"])
+def test_stream_state_may_outgrow_memory(spark, scratch, name):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    q = _start_stream(spark, scratch, name)
+    q.awaitTermination()
+    assert "rocksdbPutCount" in q.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get(provider, None) == before
