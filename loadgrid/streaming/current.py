@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadgrid.operators.versions import VERSION, with_version
-from loadgrid.streaming.sinks import append_batch, latest, read_log
+from loadgrid.streaming.sinks import append_batch, latest, read_log, start_updates
 
 RAW_PHASE_COLUMNS = ["time_estimate", "start_date", "due_date"]
 
@@ -42,15 +42,8 @@ def start_current_records(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Run :func:`current_records` into a changelog folder; returns the query."""
-    writer = (
-        current_records(stream, columns, key)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: append_batch(df, changelog, batch_id))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    sink = lambda df, batch_id: append_batch(df, changelog, batch_id)
+    return start_updates(current_records(stream, columns, key), sink, checkpoint, available_now)
 
 
 def read_current(

@@ -297,7 +297,7 @@ def _start_stream(spark, scratch, name):
     }[name]()
 
 
-@pytest.mark.parametrize("name", ["rejections", "load", "capacity"])
+@pytest.mark.parametrize("name", ["rejections", "load", "capacity", "current"])
 def test_stream_state_may_outgrow_memory(spark, scratch, name):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider, None)
