@@ -305,3 +305,17 @@ def test_stream_state_may_outgrow_memory(spark, scratch, name):
     q.awaitTermination()
     assert "rocksdbPutCount" in q.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.get(provider, None) == before
+
+
+def test_state_partitions_do_not_follow_those_of_shuffles(spark, scratch):
+    shuffles = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(shuffles)
+    spark.conf.set(shuffles, "300")
+    try:
+        q = _start_stream(spark, scratch, "capacity")
+        assert spark.conf.get(shuffles) == "300"
+        q.awaitTermination()
+    finally:
+        spark.conf.set(shuffles, before)
+    partitions = q.lastProgress["stateOperators"][0]["numShufflePartitions"]
+    assert partitions <= max(24, 2 * spark.sparkContext.defaultParallelism)
