@@ -38,6 +38,22 @@ PAGE_SCHEMA = pa.schema(
 )
 
 
+def _word_starts(counts: np.ndarray) -> np.ndarray:
+    """Where words start, if one that starts at ``i`` holds ``counts[i]`` ids."""
+    n = len(counts)
+    ahead = [np.append(np.arange(n) + counts, n)]  # ahead[k][i]: the start 2**k words after i
+    for _ in range(6):
+        ahead.append(ahead[-1][ahead[-1]])
+    far, at, starts = ahead.pop(), 0, []
+    while at < n:
+        starts.append(at)
+        at = far.item(at)
+    starts = np.array(starts)
+    for step in reversed(ahead):
+        starts = np.stack([starts, step[starts]], axis=1).ravel()
+    return starts[starts < n]
+
+
 def pack_words(ids: np.ndarray) -> np.ndarray:
     """Simple-8b words of ``ids`` (each below 2**60)."""
     n = len(ids)
@@ -65,11 +81,7 @@ def pack_words(ids: np.ndarray) -> np.ndarray:
         if not fits.any():
             break  # what doesn't fit fewer ids of more bits can't fit more of fewer
         selector[: len(fits)][fits] = s
-    step, at, starts = COUNTS[selector].tolist(), 0, []
-    while at < n:
-        starts.append(at)
-        at += step[at]
-    starts = np.array(starts)
+    starts = _word_starts(COUNTS[selector])
     chosen = selector[starts]
     words = np.empty(len(starts), dtype=np.uint64)
     for s in np.unique(chosen):

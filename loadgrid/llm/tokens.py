@@ -12,15 +12,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Pieces whose ids a Python worker keeps; the memory is about 200 bytes each.
+# Words whose ids a Python worker keeps; the memory is about 200 bytes each.
 REMEMBERED = 1_500_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-# A plain word with what punctuation follows it; both vocabularies cut between the two.
-WORD = re.compile(f"( ?[{LETTERS}]+)([!-/:-@\\[-`{{-~]*)")
+WORD = re.compile(f" ?[{LETTERS}]+")
+# A plain word with what punctuation follows it, for Arrow; both vocabularies cut between the two.
+WORD_AND_MARKS = f"^(?P<word> ?[{LETTERS}]+)(?P<marks>[!-/:-@\\[-`{{-~]*)$"
 # White space in Arrow's regular expressions, whose own class is ASCII only.
 BLANK = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
 # Bytes of text that are encoded at once (a longer text goes alone).
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 25
 
 
 class WordEncoder:
@@ -52,25 +53,33 @@ class WordEncoder:
     def _bytes(self, ids: list[int]) -> bytes:
         return array(self.dtype.char, ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            plain = (word.lower() if self.lower else word).translate(self.letters)
-            found = self.known[word] = self._bytes([t.id for t in self.model.tokenize(plain)])
-        return found
-
-    def _learn(self, pieces: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         other = []
-        for piece in pieces:
-            m = WORD.fullmatch(piece)
-            if m and (not m[2] or m[2] in self.known):
-                self.known[piece] = self._word(m[1]) + self.known.get(m[2], b"")
+        for word in words:
+            if WORD.fullmatch(word):
+                plain = (word.lower() if self.lower else word).translate(self.letters)
+                self.known[word] = self._bytes([t.id for t in self.model.tokenize(plain)])
             else:
-                other.append(piece)
-                if m:
-                    self.known[m[2]] = self._bytes(self.tokenizer.encode(m[2], add_special_tokens=False).ids)
-        for piece, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
-            self.known[piece] = self._bytes(e.ids)
+                other.append(word)
+        for word, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            self.known[word] = self._bytes(e.ids)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The bytes of each word's ids."""
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, distinct
+        self._learn(new)
+        return pa.array([self.known[w] for w in distinct], type=pa.large_binary()).take(words.indices)
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of each piece's ids; punctuation after a plain word is looked up apart from it."""
+        found = pc.extract_regex(pieces, WORD_AND_MARKS)
+        words = self._look_up(pc.coalesce(pc.struct_field(found, "word"), pieces))
+        marks = self._look_up(pc.struct_field(found, "marks").fill_null(""))
+        return pc.binary_join_element_wise(words, marks, pa.scalar(b"", pa.large_binary()))
 
     def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
         alone = {}
@@ -87,13 +96,8 @@ class WordEncoder:
             texts = pc.replace_substring(texts, "\n", " ")
         split = pc.split_pattern(texts, "\0" if self.leading_space else " ")
         pieces = split.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        new = set(distinct) - self.known.keys()
-        if len(self.known) + 2 * len(new) > REMEMBERED:
-            self.known, new = {}, set(distinct)
-        self._learn(new)
         # Taking each piece's ids lays them end to end in one buffer.
-        ids = pa.array([self.known[p] for p in distinct], type=pa.large_binary()).take(pieces.indices)
+        ids = self._piece_ids(pieces.dictionary).take(pieces.indices)
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, dtype=np.int64)[split.offsets.to_numpy()] // self.dtype.itemsize
         flat = np.frombuffer(data or b"", dtype=self.dtype, count=ends[-1])

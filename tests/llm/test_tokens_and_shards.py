@@ -77,6 +77,17 @@ def test_words_round_trip():
         assert (token_files.read_ids(page["words"], page["blocks"], a, b) == whole[a:b]).all()
 
 
+def test_words_start_where_the_one_before_ends():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 63, 64, 65, 5000):
+        counts = np.minimum(rng.choice(token_files.COUNTS, n), np.arange(n, 0, -1))
+        at, want = 0, []
+        while at < n:
+            want.append(at)
+            at += int(counts[at])
+        assert token_files._word_starts(counts).tolist() == want
+
+
 @needs_files
 def test_token_files_round_trip(spark):
     rows, path = documents(), new_folder(spark, "token-test")
